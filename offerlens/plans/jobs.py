@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import affinity, cleaning, coupons, purchases
+from offerlens.operators import affinity, cleaning, coupons, profiling, purchases, reports
 from offerlens.plans import features
 from offerlens.session import workspace
-from offerlens.sources.tables import Tables
+from offerlens.sources.tables import RAW_TABLES, Tables
+
+# The numeric purchase-line columns that the summaries describe.
+TRANSACTION_MEASURES = ["quantity", "selling_price", "other_discount", "coupon_discount"]
 
 
 def campaign_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +138,151 @@ def offer_features_as_of_campaign(spark: SparkSession, data_dir: str) -> DataFra
     df = features.build_offer_features_as_of_campaign(
         t.campaigns, t.products, t.coupon_items, t.transactions, t.offers)
     return df.select(*features.AS_OF_COLUMNS)
+
+
+def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, data_dir)
+    return {name: t[name] for name in RAW_TABLES}
+
+
+def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and column list with types for each raw table."""
+    return profiling.table_overview(_raw(spark, data_dir))
+
+
+def missing_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total missing cells per raw table."""
+    return profiling.missing_total(_raw(spark, data_dir))
+
+
+def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing count and percentage per column of every raw table."""
+    return profiling.missing_by_column(_raw(spark, data_dir))
+
+
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demographics rows per combination of missing columns."""
+    return profiling.missing_patterns(Tables(spark, data_dir).demographics)
+
+
+def category_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per level of every text column of the raw tables."""
+    return profiling.category_level_counts(_raw(spark, data_dir))
+
+
+def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct values of every column of the raw tables."""
+    return profiling.distinct_value_counts(_raw(spark, data_dir))
+
+
+def distinct_value_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct values of every column, for very large tables."""
+    return profiling.distinct_value_counts_approx(_raw(spark, data_dir))
+
+
+def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact minimum, quartiles, mean, maximum and missing count of purchase-line measures."""
+    return profiling.column_summary(Tables(spark, data_dir).transactions, TRANSACTION_MEASURES)
+
+
+def column_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As column_summary with sketch-based quartiles, for very large tables."""
+    return profiling.column_summary_approx(Tables(spark, data_dir).transactions,
+                                           TRANSACTION_MEASURES)
+
+
+def campaign_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histogram of campaign durations in days."""
+    durations = cleaning.campaign_durations(Tables(spark, data_dir).campaigns)
+    return (profiling.histogram(durations, "duration_days")
+            .withColumnRenamed("n_values", "n_campaigns"))
+
+
+def marital_children_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of raw marital status against raw number of children."""
+    return profiling.crosstab(Tables(spark, data_dir).demographics, "marital_status",
+                              "no_of_children", "n_customers")
+
+
+def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each label, overall and per split."""
+    return reports.label_balance(Tables(spark, data_dir).offers)
+
+
+def label_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entropy in bits of the redemption label."""
+    return reports.label_entropy(Tables(spark, data_dir).offers)
+
+
+def repeated_offer_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(campaign, coupon, customer) combinations offered under several ids."""
+    return reports.repeated_offer_triples(Tables(spark, data_dir).offers)
+
+
+def duplicate_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines stored more than once, with their number of copies."""
+    return reports.duplicate_lines(Tables(spark, data_dir).transactions)
+
+
+def customer_coupon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: lines, coupon lines, their share and the total coupon discount."""
+    return reports.customer_coupon_usage(Tables(spark, data_dir).transactions)
+
+
+def coupon_discount_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and customers, overall and with a coupon discount."""
+    return reports.coupon_discount_line_count(Tables(spark, data_dir).transactions)
+
+
+def brand_coupon_discount_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: lines, revenue, coupon discount and its share of revenue."""
+    t = Tables(spark, data_dir)
+    return reports.brand_coupon_discount_share(t.transactions, t.products)
+
+
+def top_items_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items on the most purchase lines."""
+    t = Tables(spark, data_dir)
+    return reports.top_items_by_lines(t.transactions, t.products)
+
+
+def unknown_item_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items named in purchases or coupon mappings but missing from the product table."""
+    t = Tables(spark, data_dir)
+    return reports.unknown_item_references(t.transactions, t.coupon_items, t.products)
+
+
+def approx_distinct_buyers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count and sketch-based distinct buyers per item."""
+    return reports.approx_distinct_buyers_per_item(Tables(spark, data_dir).transactions)
+
+
+def campaign_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue, coupon lines and buyers inside each campaign's window."""
+    t = Tables(spark, data_dir)
+    return reports.campaign_window_sales(t.campaigns, t.transactions)
+
+
+def redemption_rate_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers, redemptions and rate per campaign."""
+    t = Tables(spark, data_dir)
+    return reports.redemption_rate_by_campaign(t.campaigns, t.offers)
+
+
+def redemption_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemption rate per age range and imputed marital status."""
+    t = Tables(spark, data_dir)
+    return reports.redemption_rate_by_segment(t.demographics, t.offers)
+
+
+def offers_without_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers whose customer has no demographics row."""
+    t = Tables(spark, data_dir)
+    return reports.offers_without_demographics(t.demographics, t.offers)
+
+
+def feature_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing count and percentage per column of the feature table."""
+    df = offer_features_lazy(spark, data_dir)
+    report = profiling.missing_by_column({"offer_features": df})
+    return report.select("column_name", "n_missing", "pct_missing")

@@ -4,7 +4,8 @@ Jobs that write tables (typed loads, the feature table, fitted models,
 streaming checkpoints) put them under one shared folder.  On a cluster that
 folder is the one named by ``spark.checkpoint.dir``: every executor can reach
 it, so lineage cuts and outputs survive the loss of an executor.  A session
-may instead name a dedicated folder with ``offerlens.workspace``.
+may instead name a dedicated folder with ``offerlens.workspace``; without
+either, the table warehouse is used.
 """
 
 from __future__ import annotations
@@ -65,14 +66,12 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path under the shared output folder.
 
-    Raises when the session names neither ``offerlens.workspace`` nor a
-    checkpoint folder: writing to a machine-local temporary folder would lose
-    data on a cluster.
+    The folder is, in order: ``offerlens.workspace``, the checkpoint folder
+    (``spark.checkpoint.dir``), or the session's table warehouse
+    (``spark.sql.warehouse.dir``), which a cluster places on shared storage.
     """
-    base = spark.conf.get(WORKSPACE_CONF, None) or checkpoint_folder(spark)
-    if not base:
-        raise RuntimeError(
-            "No shared output folder: set spark.checkpoint.dir or offerlens.workspace")
+    base = (spark.conf.get(WORKSPACE_CONF, None) or checkpoint_folder(spark)
+            or spark.conf.get("spark.sql.warehouse.dir"))
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "offerlens", *parts)
