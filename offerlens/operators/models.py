@@ -14,11 +14,16 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+import pandas as pd
+from pyspark import keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +94,7 @@ def fit_linear_svm(train: DataFrame, predictors: list[str], cost: float = 1.0) -
     stages = [SQLTransformer(statement=_standardizing_sql(stats, z)),
               _assembler(list(z.values())),
               LinearSVC(featuresCol="features", labelCol=LABEL, regParam=1.0 / (cost * max(n, 1)),
-                        maxIter=200, standardization=False, rawPredictionCol="svm_raw",
+                        maxIter=100, tol=1e-6, standardization=False, rawPredictionCol="svm_raw",
                         predictionCol="svm_prediction"),
               *_platt("svm_raw")]
     return Pipeline(stages=stages).fit(train)
@@ -123,33 +128,59 @@ def kernel_width(train: DataFrame, predictors: list[str], seed: int = 50,
     return (1.0 / qs[1] + 1.0 / qs[0]) / 2.0
 
 
+class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol,
+                            DefaultParamsReadable, DefaultParamsWritable):
+    """Map a feature vector x to sqrt(2/D) cos(W x + b), D = len(b).
+
+    With rows of W drawn from N(0, 2 sigma I) and b from U(0, 2 pi), inner
+    products of the mapped vectors approximate the kernel exp(-sigma |x - x'|^2)
+    (Rahimi and Recht).  The map is a matrix product per Arrow batch.
+    """
+
+    weights = Param(Params._dummy(), "weights", "W, row-major",
+                    typeConverter=TypeConverters.toListFloat)
+    offsets = Param(Params._dummy(), "offsets", "b", typeConverter=TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, *, inputCol=None, outputCol=None, weights=None, offsets=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        b = np.asarray(self.getOrDefault(self.offsets))
+        w = np.asarray(self.getOrDefault(self.weights)).reshape(len(b), -1)
+        norm = math.sqrt(2.0 / len(b))
+
+        @F.pandas_udf("array<double>")
+        def fourier(x: pd.Series) -> pd.Series:
+            z = norm * np.cos(np.stack(x.to_numpy()) @ w.T + b)
+            return pd.Series(list(z))
+
+        mapped = array_to_vector(fourier(vector_to_array(F.col(self.getInputCol()))))
+        return dataset.withColumn(self.getOutputCol(), mapped)
+
+
 def fit_rbf_svm(train: DataFrame, predictors: list[str], cost: float = 1.0,
                 sigma: float | None = None, n_features: int = 200, seed: int = 50) -> PipelineModel:
     """Radial-kernel SVM approximated by random Fourier features and a linear SVM.
 
-    exp(-sigma |x - x'|^2) is approximated by the inner product of
-    sqrt(2/D) cos(w.x + b) features with w ~ N(0, 2 sigma I) and b ~ U(0, 2 pi)
-    (Rahimi and Recht).  The feature map is a SQL expression per feature, so
-    it runs inside generated code; margins are calibrated by Platt scaling.
+    Predictors are standardized, mapped by :class:`RandomFourierFeatures`, and
+    separated by a linear SVM whose margins are calibrated by Platt scaling.
     """
     sigma = sigma or kernel_width(train, predictors, seed)
     stats = _column_stats(train, predictors)
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2.0 * sigma), size=(n_features, len(predictors)))
     b = rng.uniform(0.0, 2 * math.pi, size=n_features)
-    norm = math.sqrt(2.0 / n_features)
-    zcols = []
-    for c, (m, s) in stats.items():
-        zcols.append(f"((CAST({c} AS DOUBLE) - ({float(m)!r})) / ({float(s if s > 0 else 1.0)!r}))")
-    feats = []
-    for j in range(n_features):
-        dot = " + ".join(f"({float(w[j, i])!r}) * {zc}" for i, zc in enumerate(zcols))
-        feats.append(f"({norm!r}) * cos({dot} + ({float(b[j])!r})) AS rff_{j}")
-    rff = SQLTransformer(statement="SELECT *, " + ", ".join(feats) + " FROM __THIS__")
+    z = {c: f"z_{c}" for c in predictors}
     n = train.count()
-    stages = [rff, _assembler([f"rff_{j}" for j in range(n_features)]),
+    stages = [SQLTransformer(statement=_standardizing_sql(stats, z)),
+              _assembler(list(z.values()), "z_features"),
+              RandomFourierFeatures(inputCol="z_features", outputCol="features",
+                                    weights=[float(v) for v in w.ravel()],
+                                    offsets=[float(v) for v in b]),
               LinearSVC(featuresCol="features", labelCol=LABEL, regParam=1.0 / (cost * max(n, 1)),
-                        maxIter=200, standardization=False, rawPredictionCol="svm_raw",
+                        maxIter=100, tol=1e-6, standardization=False, rawPredictionCol="svm_raw",
                         predictionCol="svm_prediction"),
               *_platt("svm_raw")]
     return Pipeline(stages=stages).fit(train)

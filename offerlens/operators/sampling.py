@@ -52,13 +52,16 @@ def _nearest_neighbours(points: DataFrame, features: list[str], k: int,
         same = q["key"].to_numpy()[:, None] == r["key"].to_numpy()[None, :]
         d2[same] = np.inf
         take = min(k, rx.shape[0])
-        idx = np.argpartition(d2, take - 1, axis=1)[:, :take]
-        rows = np.repeat(np.arange(qx.shape[0]), take)
-        cols = idx.ravel()
-        dist = np.sqrt(d2[rows, cols])
-        keep = np.isfinite(dist)
+        kth = np.partition(d2, take - 1, axis=1)[:, take - 1]
+        # Keep every reference within the k-th distance (ties included, with a
+        # margin for rounding), then recompute those distances term by term so
+        # that they do not depend on how rows were grouped into blocks.
+        rows, cols = np.nonzero(d2 <= kth[:, None] * (1 + 1e-9) + 1e-12)
+        exact = ((qx[rows] - rx[cols]) ** 2).sum(axis=1)
+        keep = np.isfinite(d2[rows, cols])
         return pd.DataFrame({"key": q["key"].to_numpy()[rows][keep],
-                             "nb_key": r["key"].to_numpy()[cols][keep], "dist": dist[keep]})
+                             "nb_key": r["key"].to_numpy()[cols][keep],
+                             "dist": np.sqrt(exact[keep])})
 
     cands = (queries.groupBy("q_blk", "r_blk")
              .cogroup(refs.groupBy("q_blk", "r_blk"))
@@ -77,7 +80,8 @@ def smote(train: DataFrame, features: list[str], label: str = "redemption_status
     parent's k nearest minority neighbours, at one uniform gap for all
     features; distances use features scaled by their minority range.  With
     the defaults the result is 3m minority to 4m majority rows.  Adds the
-    boolean column ``synthetic``.
+    boolean column ``synthetic`` and, for synthetic rows, the keys of the two
+    rows it lies between (``parent_key``, ``partner_key``).
     """
     train = _as_double(train, key, label, features)
     minor = train.where(F.col(label) == minority)
@@ -107,7 +111,8 @@ def smote(train: DataFrame, features: list[str], label: str = "redemption_status
         F.concat(F.lit("s:"), F.col("key"), F.lit(":"), F.col("draw")).alias(key),
         F.lit(minority).cast(train.schema[label].dataType).alias(label),
         *((F.col(f"p_{f}") + F.col("gap") * (F.col(f"n_{f}") - F.col(f"p_{f}")))
-          .alias(f) for f in features)))
+          .alias(f) for f in features),
+        F.col("key").alias("parent_key"), F.col("nb_key").alias("partner_key")))
     m = minor.count()
     n_major_draws = under * over * m
     indexed = keyed_index(major, key)
@@ -121,9 +126,11 @@ def smote(train: DataFrame, features: list[str], label: str = "redemption_status
             .select(F.concat(F.lit("d:"), F.col("draw")).alias(key), label, *features))
     else:
         picks = major.limit(0)
-    return (minor.withColumn("synthetic", F.lit(False))
+    no_parent = {"parent_key": F.lit(None).cast("string"),
+                 "partner_key": F.lit(None).cast("string")}
+    return (minor.withColumns({"synthetic": F.lit(False), **no_parent})
             .unionByName(synth.withColumn("synthetic", F.lit(True)))
-            .unionByName(picks.withColumn("synthetic", F.lit(False))))
+            .unionByName(picks.withColumns({"synthetic": F.lit(False), **no_parent})))
 
 
 def rose(train: DataFrame, features: list[str], label: str = "redemption_status",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.operators import affinity, cleaning, coupons, profiling, purchases, reports
 from offerlens.plans import features
 from offerlens.session import workspace
+from offerlens.sources import load
 from offerlens.sources.tables import RAW_TABLES, Tables
 
 # The numeric purchase-line columns that the summaries describe.
@@ -286,3 +287,8 @@ def feature_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     df = offer_features_lazy(spark, data_dir)
     report = profiling.missing_by_column({"offer_features": df})
     return report.select("column_name", "n_missing", "pct_missing")
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type the six raw tables, quarantine unusable lines and write both; summary per table."""
+    return load.load_raw_tables(spark, data_dir, out_dir or workspace(spark, "typed"))

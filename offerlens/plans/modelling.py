@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.operators import evaluation, models, sampling
+from offerlens.operators import evaluation, models, sampling, selection
 from offerlens.operators.cleaning import SPLIT_CAMPAIGN
 from offerlens.operators.transforms import BoxCoxScaler, BoxCoxScalerModel, choose_lambdas
 from offerlens.plans import features, jobs
@@ -553,3 +553,95 @@ def roc_auc_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of the baseline score from at most 1000 score bins."""
     return evaluation.roc_auc_binned(_test_features(spark, data_dir), "redeemed_n_items", LABEL)
+
+
+# Feature-table columns screened for near-constant values and correlated pairs.
+SCREENED_COLUMNS = [c for c in features.FEATURE_COLUMNS if c not in ("id", LABEL)]
+CORRELATED_COLUMNS = [c for c in features.FEATURE_COLUMNS if c != LABEL]
+
+
+def near_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag feature-table columns that are constant or nearly constant."""
+    feats = ModelData.of(spark, data_dir).features()
+    return selection.near_zero_variance(feats, SCREENED_COLUMNS)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of feature-table columns but the label."""
+    feats = ModelData.of(spark, data_dir).features()
+    return selection.correlation_matrix(feats, CORRELATED_COLUMNS)
+
+
+_F = f"WITH f AS ({features.OFFER_FEATURES_SQL})"
+
+CONFUSION_METRICS_AFFINITY_RULE_SQL = _F + """
+, c AS (SELECT count(*) FILTER (WHERE bought_coupon_item = 1 AND redemption_status = 1) AS tp,
+               count(*) FILTER (WHERE bought_coupon_item = 1 AND redemption_status <> 1) AS fp,
+               count(*) FILTER (WHERE bought_coupon_item <> 1 AND redemption_status = 1) AS fn,
+               count(*) FILTER (WHERE bought_coupon_item <> 1 AND redemption_status <> 1) AS tn
+        FROM f WHERE campaign_id > 14),
+r AS (SELECT *, tp + fp + fn + tn AS n,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sens,
+             CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS spec,
+             CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn) / (tp + fp + fn + tn) END AS acc,
+             CASE WHEN tp + fp + fn + tn > 0 THEN ((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn))
+                  / ((tp + fp + fn + tn) * (tp + fp + fn + tn)) END AS pe
+      FROM c)
+SELECT tp, fp, fn, tn, acc AS accuracy, sens AS sensitivity, spec AS specificity,
+       (sens + spec) / 2 AS balanced_accuracy,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tn + fn > 0 THEN tn / (tn + fn) END AS npv,
+       CASE WHEN n > 0 THEN (tp + fn) / n END AS prevalence,
+       CASE WHEN 1 - pe <> 0 THEN (acc - pe) / (1 - pe) END AS kappa
+FROM r
+"""
+
+ROC_CURVE_BASELINE_SQL = _F + """
+, t AS (SELECT CAST(redeemed_n_items AS DOUBLE) AS s, redemption_status AS y
+        FROM f WHERE campaign_id > 14 AND redeemed_n_items IS NOT NULL),
+n AS (SELECT count(*) FILTER (WHERE y = 1) AS p, count(*) FILTER (WHERE y <> 1) AS q FROM t)
+SELECT d.s AS threshold,
+       (SELECT count(*) FROM t WHERE t.s >= d.s AND t.y = 1) / n.p AS tpr,
+       (SELECT count(*) FROM t WHERE t.s >= d.s AND t.y <> 1) / n.q AS fpr,
+       (SELECT count(*) FROM t WHERE t.s = d.s) AS n_at_score
+FROM (SELECT DISTINCT s FROM t) d, n WHERE n.p > 0 AND n.q > 0
+"""
+
+ROC_AUC_BASELINE_SQL = _F + """
+, t AS (SELECT CAST(redeemed_n_items AS DOUBLE) AS s, redemption_status AS y
+        FROM f WHERE campaign_id > 14 AND redeemed_n_items IS NOT NULL),
+p AS (SELECT s FROM t WHERE y = 1), q AS (SELECT s FROM t WHERE y <> 1)
+SELECT (SELECT count(*) FROM p) AS n_pos, (SELECT count(*) FROM q) AS n_neg,
+       CASE WHEN (SELECT count(*) FROM p) > 0 AND (SELECT count(*) FROM q) > 0 THEN
+         (SELECT sum(CASE WHEN p.s > q.s THEN 1.0 WHEN p.s = q.s THEN 0.5 ELSE 0.0 END)
+          FROM p, q) / ((SELECT count(*) FROM p) * (SELECT count(*) FROM q)) END AS auc
+"""
+
+NEAR_ZERO_VARIANCE_SQL = _F + """
+, v AS (SELECT column_name, CAST(v AS DOUBLE) AS v FROM f
+        UNPIVOT (v FOR column_name IN (""" + ", ".join(SCREENED_COLUMNS) + """))),
+k AS (SELECT column_name, v, count(*) AS k FROM v WHERE v IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT column_name, k, row_number() OVER (PARTITION BY column_name ORDER BY k DESC) AS rn
+      FROM k),
+s AS (SELECT column_name, count(*) AS n_distinct, sum(k) AS n_present FROM k GROUP BY 1),
+t AS (SELECT column_name, max(k) FILTER (WHERE rn = 1) AS k1, max(k) FILTER (WHERE rn = 2) AS k2
+      FROM r GROUP BY 1),
+o AS (SELECT s.column_name, s.n_distinct,
+             CASE WHEN s.n_distinct >= 2 THEN t.k1 / t.k2 END AS freq_ratio,
+             100.0 * s.n_distinct / s.n_present AS pct_unique
+      FROM s JOIN t ON s.column_name = t.column_name)
+SELECT c.column_name, coalesce(o.n_distinct, 0) AS n_distinct, o.freq_ratio, o.pct_unique,
+       coalesce(o.n_distinct, 0) <= 1 AS zero_var,
+       coalesce(coalesce(o.n_distinct, 0) <= 1 OR (o.freq_ratio > 19 AND o.pct_unique <= 10), false)
+         AS near_zero
+FROM (SELECT DISTINCT column_name FROM (SELECT unnest(['""" + "', '".join(SCREENED_COLUMNS) \
+    + """']) AS column_name)) c LEFT JOIN o ON c.column_name = o.column_name
+"""
+
+CORRELATION_MATRIX_SQL = _F + " " + " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN count({a}) = count(*) AND count({b}) = count(*)
+                 AND stddev_pop({a}) > 0 AND stddev_pop({b}) > 0
+            THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END AS r,
+       count(*) AS n_rows FROM f"""
+    for i, a in enumerate(CORRELATED_COLUMNS) for b in CORRELATED_COLUMNS[i + 1:])
