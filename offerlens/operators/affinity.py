@@ -44,18 +44,21 @@ GROUP BY b.customer_id, c.coupon_id
 
 
 def offered_pair_affinity(offers: DataFrame, transactions: DataFrame,
-                          coupon_items: DataFrame) -> DataFrame:
+                          coupon_items: DataFrame, bought: DataFrame | None = None) -> DataFrame:
     """Affinity restricted to the (customer, coupon) pairs that were offered.
 
     Each offered pair is expanded by its coupon's items and semi-joined with
     the customer's purchases on (customer_id, item_id), a key without a
     dominant value.  The work is bounded by offers times coupon size rather
     than by buyers times coupons of the most popular item.  Returns the
-    distinct offered pairs that have affinity.
+    distinct offered pairs that have affinity.  ``bought`` may pass distinct
+    (customer_id, item_id) pairs already computed, such as a purchase roll-up.
     """
     offered = offers.select("customer_id", "coupon_id").distinct()
     expanded = offered.join(covered_items(coupon_items), "coupon_id")
-    hits = expanded.join(bought_items(transactions), ["customer_id", "item_id"], "left_semi")
+    bought = bought_items(transactions) if bought is None else bought
+    hits = expanded.join(bought.select("customer_id", "item_id"), ["customer_id", "item_id"],
+                         "left_semi")
     return hits.select("customer_id", "coupon_id").distinct()
 
 

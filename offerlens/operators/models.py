@@ -160,12 +160,12 @@ class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol,
         return dataset.withColumn(self.getOutputCol(), mapped)
 
 
-def fit_rbf_svm(train: DataFrame, predictors: list[str], cost: float = 1.0,
-                sigma: float | None = None, n_features: int = 200, seed: int = 50) -> PipelineModel:
-    """Radial-kernel SVM approximated by random Fourier features and a linear SVM.
+def rbf_feature_map(train: DataFrame, predictors: list[str], sigma: float | None = None,
+                    n_features: int = 200, seed: int = 50) -> PipelineModel:
+    """Standardize the predictors and map them to random Fourier features ``features``.
 
-    Predictors are standardized, mapped by :class:`RandomFourierFeatures`, and
-    separated by a linear SVM whose margins are calibrated by Platt scaling.
+    Rows of W are drawn from N(0, 2 sigma I) and b from U(0, 2 pi), so that
+    inner products of the mapped rows approximate exp(-sigma |x - x'|^2).
     """
     sigma = sigma or kernel_width(train, predictors, seed)
     stats = _column_stats(train, predictors)
@@ -173,17 +173,37 @@ def fit_rbf_svm(train: DataFrame, predictors: list[str], cost: float = 1.0,
     w = rng.normal(0.0, math.sqrt(2.0 * sigma), size=(n_features, len(predictors)))
     b = rng.uniform(0.0, 2 * math.pi, size=n_features)
     z = {c: f"z_{c}" for c in predictors}
-    n = train.count()
-    stages = [SQLTransformer(statement=_standardizing_sql(stats, z)),
-              _assembler(list(z.values()), "z_features"),
-              RandomFourierFeatures(inputCol="z_features", outputCol="features",
-                                    weights=[float(v) for v in w.ravel()],
-                                    offsets=[float(v) for v in b]),
-              LinearSVC(featuresCol="features", labelCol=LABEL, regParam=1.0 / (cost * max(n, 1)),
-                        maxIter=100, tol=1e-6, standardization=False, rawPredictionCol="svm_raw",
-                        predictionCol="svm_prediction"),
-              *_platt("svm_raw")]
-    return Pipeline(stages=stages).fit(train)
+    return PipelineModel(stages=[
+        SQLTransformer(statement=_standardizing_sql(stats, z)),
+        _assembler(list(z.values()), "z_features"),
+        RandomFourierFeatures(inputCol="z_features", outputCol="features",
+                              weights=[float(v) for v in w.ravel()],
+                              offsets=[float(v) for v in b])])
+
+
+def svm_head(cost: float, n_rows: int) -> Pipeline:
+    """Linear SVM with cost C on ``features``, its margins calibrated by Platt scaling."""
+    return Pipeline(stages=[
+        LinearSVC(featuresCol="features", labelCol=LABEL, regParam=1.0 / (cost * max(n_rows, 1)),
+                  maxIter=100, tol=1e-6, standardization=False, rawPredictionCol="svm_raw",
+                  predictionCol="svm_prediction"),
+        *_platt("svm_raw")])
+
+
+def fit_rbf_svm(train: DataFrame, predictors: list[str], cost: float = 1.0,
+                sigma: float | None = None, n_features: int = 200, seed: int = 50,
+                feature_map: PipelineModel | None = None) -> PipelineModel:
+    """Radial-kernel SVM approximated by random Fourier features and a linear SVM.
+
+    The kernel's feature map (:func:`rbf_feature_map`) depends only on the
+    training rows and sigma, not on the cost, so tuning maps the rows once
+    and fits only :func:`svm_head` per cost.  The returned model holds both.
+    """
+    feature_map = feature_map or rbf_feature_map(train, predictors, sigma, n_features, seed)
+    mapped = feature_map.transform(train).persist()
+    head = svm_head(cost, mapped.count()).fit(mapped)
+    mapped.unpersist()
+    return PipelineModel(stages=[*feature_map.stages, *head.stages])
 
 
 def decision_tree(predictors: list[str], max_depth: int = 5, min_info_gain: float = 0.0,

@@ -78,9 +78,10 @@ def build_offer_features(campaigns: DataFrame, products: DataFrame, coupon_items
     which become 0.  Demographics are not used.
     """
     coupons = coupon_breadth(coupon_items, products).drop("coupon_n_brand_types")
-    profile = _profile_columns(customer_profile(purchase_rollup(transactions), products),
-                               ["customer_id"])
-    affinity = offered_pair_affinity(offers, transactions, coupon_items)
+    rollup = purchase_rollup(transactions)
+    profile = _profile_columns(customer_profile(rollup, products), ["customer_id"])
+    # The roll-up has one row per (customer, item): it also serves as the bought pairs.
+    affinity = offered_pair_affinity(offers, transactions, coupon_items, bought=rollup)
     camp = broadcast_if_small(_campaign_columns(campaigns).drop("start_date"),
                               MAX_BROADCAST_CAMPAIGNS)
     df = (with_affinity_flag(offers, affinity)

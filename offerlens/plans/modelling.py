@@ -42,6 +42,8 @@ TRAINING_SETS = ("raw", "smote", "rose")
 SMOTE_SEED = 50
 CV_SEED = 199
 FOLDS = 5
+# Driver threads submitting cross-validation fits at once.
+CV_THREADS = 8
 # Candidate settings of the tuned models.
 SVM_COSTS = (0.25, 0.5, 1.0)
 TREE_DEPTHS = tuple(range(1, 11))
@@ -159,15 +161,6 @@ def _save(model: PipelineModel, path: str) -> PipelineModel:
     return model
 
 
-def _mean_auc(scores: DataFrame) -> float:
-    """Mean over folds of the exact AUC of held-out scores."""
-    aucs = []
-    for k in range(1, FOLDS + 1):
-        row = evaluation.roc_auc(scores.where(F.col("fold") == k), "score", LABEL).first()
-        aucs.append(row.auc if row.auc is not None else float("nan"))
-    return sum(aucs) / len(aucs)
-
-
 def fit_run(data: ModelData, training_set: str, model: str) -> PipelineModel:
     """Fit (tuning where the model has settings) and save one model of the leaderboard."""
     train = data.training_set(training_set)
@@ -176,11 +169,14 @@ def fit_run(data: ModelData, training_set: str, model: str) -> PipelineModel:
     elif model == "linear_svm":
         fitted = models.fit_linear_svm(train, PREDICTORS, cost=1.0)
     elif model == "rbf_svm":
-        folds = data.folds(training_set)
-        sigma = models.kernel_width(train, PREDICTORS)
-        best = max(SVM_COSTS, key=lambda c: _mean_auc(models.cross_validated_scores(
-            folds, lambda d: models.fit_rbf_svm(d, PREDICTORS, cost=c, sigma=sigma))))
-        fitted = models.fit_rbf_svm(train, PREDICTORS, cost=best, sigma=sigma)
+        feature_map = models.rbf_feature_map(train, PREDICTORS)
+        mapped = feature_map.transform(data.folds(training_set)).persist()
+        n_fit = int(mapped.count() * (FOLDS - 1) / FOLDS)
+        rows = _cv_table(data, training_set, list(SVM_COSTS),
+                         lambda d, c: models.svm_head(c, n_fit).fit(d), folds=mapped)
+        mapped.unpersist()
+        best = [r[0] for r in rows if r[-1]][0]
+        fitted = models.fit_rbf_svm(train, PREDICTORS, cost=best, feature_map=feature_map)
     elif model == "decision_tree":
         chosen = [r for r in tree_size_table(data, training_set).collect() if r.chosen][0]
         fitted = models.decision_tree(PREDICTORS, max_depth=chosen.max_depth).fit(train)
@@ -210,18 +206,36 @@ def test_scores(data: ModelData, training_set: str, model: str) -> DataFrame:
     return models.scored(fitted, data.test()).select("id", "score", "predicted", LABEL)
 
 
-def _cv_table(data: ModelData, training_set: str, candidates, fit, extra=None) -> list[tuple]:
-    """Rows of (candidate..., mean fold AUC, chosen); the best is chosen, ties to the first."""
-    folds = data.folds(training_set)
+def cv_mean_auc(data: ModelData, training_set: str, candidates: list, fit,
+                folds: DataFrame | None = None) -> list[float]:
+    """Mean held-out AUC over the folds for each candidate setting.
 
-    def evaluate(c):
-        return lambda: _mean_auc(models.cross_validated_scores(folds, lambda d: fit(d, c)))
+    Every (candidate, fold) fit is an independent Spark job; they are
+    submitted together from a pool of driver threads so that small fits
+    overlap on the executors.  ``folds`` defaults to the training set's folds.
+    """
+    folds = data.folds(training_set) if folds is None else folds
 
-    aucs = models.run_parallel([evaluate(c) for c in candidates], threads=2)
+    def one(c, k):
+        def run():
+            model = fit(folds.where(F.col("fold") != k), c)
+            held = models.scored(model, folds.where(F.col("fold") == k))
+            auc = evaluation.roc_auc(held, "score", LABEL).first().auc
+            return float("nan") if auc is None else auc
+        return run
+
+    tasks = [one(c, k) for c in candidates for k in range(1, FOLDS + 1)]
+    aucs = models.run_parallel(tasks, threads=CV_THREADS)
+    return [sum(aucs[i * FOLDS:(i + 1) * FOLDS]) / FOLDS for i in range(len(candidates))]
+
+
+def _cv_table(data: ModelData, training_set: str, candidates, fit, extra=None,
+              folds: DataFrame | None = None) -> list[tuple]:
+    """Rows of (candidate..., mean fold AUC, chosen); the best is chosen, ties to the first."""
+    aucs = cv_mean_auc(data, training_set, list(candidates), fit, folds)
     best = max(range(len(candidates)), key=lambda i: (aucs[i], -i))
-    rows = [(*(extra(c) if extra else (c,)), float(a), i == best)
+    return [(*(extra(c) if extra else (c,)), float(a), i == best)
             for i, (c, a) in enumerate(zip(candidates, aucs))]
-    return rows
 
 
 def forest_table(data: ModelData, training_set: str = "smote") -> DataFrame:
@@ -264,19 +278,26 @@ def tree_size_table(data: ModelData, training_set: str = "smote") -> DataFrame:
                 return (fitted.stages[-1].numNodes + 1) // 2
             return run
 
-        def error(depth):
+        def misses(depth, k):
             def run():
-                held = models.cross_validated_scores(
-                    folds, lambda d: models.decision_tree(PREDICTORS, max_depth=depth).fit(d))
-                return held.agg(F.avg((F.col("predicted") != F.col(LABEL)).cast("double"))).first()[0]
+                model = models.decision_tree(PREDICTORS, max_depth=depth).fit(
+                    folds.where(F.col("fold") != k))
+                held = models.scored(model, folds.where(F.col("fold") == k))
+                return held.agg(F.count_if(F.col("predicted") != F.col(LABEL)),
+                                F.count(F.lit(1))).first()
             return run
 
-        leaves = models.run_parallel([size(d) for d in TREE_DEPTHS])
+        leaves = models.run_parallel([size(d) for d in TREE_DEPTHS], threads=CV_THREADS)
         first_depth = {}
         for depth, n in zip(TREE_DEPTHS, leaves):
             first_depth.setdefault(n, depth)
         depths = sorted(first_depth.values())
-        errors = models.run_parallel([error(d) for d in depths], threads=2)
+        counts = models.run_parallel([misses(d, k) for d in depths for k in range(1, FOLDS + 1)],
+                                     threads=CV_THREADS)
+        errors = []
+        for i in range(len(depths)):
+            part = counts[i * FOLDS:(i + 1) * FOLDS]
+            errors.append(sum(c[0] for c in part) / max(1, sum(c[1] for c in part)))
         sizes = [[n for n, d in first_depth.items() if d == depth][0] for depth in depths]
         best = min(range(len(depths)), key=lambda i: (errors[i], sizes[i]))
         rows = [(int(sizes[i]), int(depths[i]), float(errors[i]), i == best)
