@@ -43,9 +43,10 @@ def confusion_metrics(df: DataFrame, predicted: str, actual: str, positive: int
         ratio(acc - chance, F.lit(1.0) - chance).alias("kappa"))
 
 
-def _score_counts(df: DataFrame, score: str, actual: str, positive: int) -> DataFrame:
+def _score_counts(df: DataFrame, score: str, actual: str, positive: int,
+                  group_cols: list[str] | None = None) -> DataFrame:
     return (df.where(F.col(score).isNotNull())
-            .groupBy(F.col(score).cast("double").alias("s"))
+            .groupBy(*(group_cols or []), F.col(score).cast("double").alias("s"))
             .agg(F.count_if(F.col(actual) == positive).alias("pos"),
                  F.count_if(F.col(actual) != positive).alias("neg")))
 
@@ -66,26 +67,36 @@ def roc_curve(df: DataFrame, score: str, actual: str, positive: int = 1) -> Data
                       (F.col("pos") + F.col("neg")).alias("n_at_score"))
 
 
-def _auc_from_counts(counts: DataFrame, order: str) -> DataFrame:
+def _auc_from_counts(counts: DataFrame, order: str,
+                     group_cols: list[str] | None = None) -> DataFrame:
     """AUC with ties half credit from per-score (or per-bin) class counts.
 
     Each positive earns the negatives ranked strictly below it plus half of
-    those tied with it.
+    those tied with it.  With ``group_cols``, one AUC per group.
     """
-    cum = running_totals(counts, order, ["neg"])
+    group_cols = list(group_cols or [])
+    cum = running_totals(counts, order, ["neg"], group_cols)
     credit = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") / 2.0)
-    agg = cum.agg(F.sum("pos").cast("long").alias("n_pos"),
-                  F.sum("neg").cast("long").alias("n_neg"), F.sum(credit).alias("credit"))
+    agg = cum.groupBy(*group_cols).agg(
+        F.sum("pos").cast("long").alias("n_pos"),
+        F.sum("neg").cast("long").alias("n_neg"), F.sum(credit).alias("credit"))
     both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     return agg.select(
+        *group_cols,
         F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"),
         F.when(both, F.col("credit") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
 
 
-def roc_auc(df: DataFrame, score: str, actual: str, positive: int = 1) -> DataFrame:
-    """Exact area under the ROC curve: (n_pos, n_neg, auc); null if a class is absent."""
-    return _auc_from_counts(_score_counts(df, score, actual, positive), "s")
+def roc_auc(df: DataFrame, score: str, actual: str, positive: int = 1,
+            group_cols: list[str] | None = None) -> DataFrame:
+    """Exact area under the ROC curve: (n_pos, n_neg, auc); null if a class is absent.
+
+    With ``group_cols``, one row per group (for example per fold and setting),
+    all computed in the same jobs.
+    """
+    return _auc_from_counts(_score_counts(df, score, actual, positive, group_cols), "s",
+                            group_cols)
 
 
 def roc_auc_binned(df: DataFrame, score: str, actual: str, positive: int = 1,

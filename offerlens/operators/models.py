@@ -20,6 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -221,7 +222,7 @@ def random_forest(predictors: list[str], features_per_split: int, n_trees: int =
     return Pipeline(stages=[_assembler(predictors), RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, numTrees=n_trees, maxDepth=max_depth,
         minInstancesPerNode=1, featureSubsetStrategy=str(features_per_split),
-        impurity="gini", maxBins=64, bootstrap=True, seed=seed, subsamplingRate=1.0)])
+        impurity="gini", maxBins=32, bootstrap=True, seed=seed, subsamplingRate=1.0)])
 
 
 def boosted_trees(predictors: list[str], rounds: int = 50, depth: int = 3,
@@ -263,3 +264,56 @@ def cross_validated_scores(data: DataFrame, fit, folds: int = 5) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def logistic_coefficient_table(train: DataFrame, predictors: list[str],
+                               label: str = LABEL) -> DataFrame:
+    """Logistic coefficients with standard errors, z and p values, one row per term.
+
+    Fitted by iteratively reweighted least squares (Spark's binomial GLM): the
+    weighted normal equations are aggregated across executors and solved on
+    the driver, a p x p system.  Constant predictors and predictors that
+    repeat a linear combination of earlier ones are left out of the fit and
+    reported with nulls.  The estimates model P(label = 1).
+    """
+    usable = independent_columns(train, predictors)
+    glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label,
+                                      featuresCol="features", maxIter=100, tol=1e-10)
+    fitted = glm.fit(VectorAssembler(inputCols=usable, outputCol="features").transform(train))
+    coef = list(fitted.coefficients) + [fitted.intercept]
+    names = usable + ["(Intercept)"]
+    try:
+        s = fitted.summary
+        se, z, p = s.coefficientStandardErrors, s.tValues, s.pValues
+    except Exception:  # no standard errors when the information matrix is singular
+        se = z = p = [None] * len(names)
+    found = {n: (float(c), se[i], z[i], p[i]) for i, (n, c) in enumerate(zip(names, coef))}
+    rows = [(t, *found.get(t, (None, None, None, None))) for t in ["(Intercept)", *predictors]]
+    return train.sparkSession.createDataFrame(
+        rows, "term string, estimate double, std_error double, z_value double, p_value double")
+
+
+def independent_columns(df: DataFrame, columns: list[str], tol: float = 1e-9) -> list[str]:
+    """Columns that are neither constant nor a linear combination of earlier ones.
+
+    Uses the columns' covariance matrix (a p x p aggregate, one pass) and
+    checks on the driver that each added column keeps the correlation matrix
+    positive definite.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    row = df.agg(*(F.covar_samp(a, b).alias(f"{a}__{b}") for a, b in pairs)).first()
+    p = len(columns)
+    cov = np.zeros((p, p))
+    for a, b in pairs:
+        i, j = columns.index(a), columns.index(b)
+        cov[i, j] = cov[j, i] = row[f"{a}__{b}"] or 0.0
+    keep: list[int] = []
+    for j in range(p):
+        if cov[j, j] <= tol:
+            continue
+        idx = keep + [j]
+        sub = cov[np.ix_(idx, idx)]
+        scale = np.sqrt(np.diag(sub))
+        if np.linalg.eigvalsh(sub / np.outer(scale, scale)).min() > 1e-10:
+            keep.append(j)
+    return [columns[j] for j in keep]

@@ -11,15 +11,12 @@ from __future__ import annotations
 import hashlib
 import threading
 
-import numpy as np
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import evaluation, models, sampling, selection
+from offerlens.functions.exprs import ratio
 from offerlens.operators.cleaning import SPLIT_CAMPAIGN
 from offerlens.operators.transforms import BoxCoxScaler, BoxCoxScalerModel, choose_lambdas
 from offerlens.plans import features, jobs
@@ -69,7 +66,8 @@ class ModelData:
         self.spark = spark
         self.data_dir = data_dir
         tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-        self.root = workspace(spark, "modelling", tag)
+        # One folder per application, so concurrent applications never share files.
+        self.root = workspace(spark, "modelling", spark.sparkContext.applicationId, tag)
         self._built: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
@@ -216,17 +214,23 @@ def cv_mean_auc(data: ModelData, training_set: str, candidates: list, fit,
     """
     folds = data.folds(training_set) if folds is None else folds
 
-    def one(c, k):
+    def one(i, c, k):
         def run():
             model = fit(folds.where(F.col("fold") != k), c)
             held = models.scored(model, folds.where(F.col("fold") == k))
-            auc = evaluation.roc_auc(held, "score", LABEL).first().auc
-            return float("nan") if auc is None else auc
+            return held.select(F.lit(i).alias("candidate"), "fold", "score", LABEL)
         return run
 
-    tasks = [one(c, k) for c in candidates for k in range(1, FOLDS + 1)]
-    aucs = models.run_parallel(tasks, threads=CV_THREADS)
-    return [sum(aucs[i * FOLDS:(i + 1) * FOLDS]) / FOLDS for i in range(len(candidates))]
+    tasks = [one(i, c, k) for i, c in enumerate(candidates) for k in range(1, FOLDS + 1)]
+    parts = models.run_parallel(tasks, threads=CV_THREADS)
+    held = parts[0]
+    for p in parts[1:]:
+        held = held.unionByName(p)
+    aucs = {(r.candidate, r.fold): r.auc for r in evaluation.roc_auc(
+        held, "score", LABEL, group_cols=["candidate", "fold"]).collect()}
+    nan = float("nan")
+    return [sum(nan if aucs.get((i, k)) is None else aucs[(i, k)]
+                for k in range(1, FOLDS + 1)) / FOLDS for i in range(len(candidates))]
 
 
 def _cv_table(data: ModelData, training_set: str, candidates, fit, extra=None,
@@ -405,28 +409,46 @@ def score_test_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per training set and fold: rows, positives, AUC, sensitivity and specificity."""
+    """Per training set and fold: rows, positives, AUC, sensitivity and specificity.
+
+    The fifteen fold fits run concurrently; the held-out scores of all of
+    them are then evaluated together, grouped by training set and fold.
+    """
     data = ModelData.of(spark, data_dir)
+    return data.once("cv:logistic", lambda: _cross_validate_logistic(data))
+
 
-    def one(name):
+def _cross_validate_logistic(data: ModelData) -> DataFrame:
+    def one(name, k):
         def run():
-            held = models.cross_validated_scores(
-                data.folds(name), lambda d: models.logistic(PREDICTORS).fit(d)).cache()
-            out = []
-            for k in range(1, FOLDS + 1):
-                part = held.where(F.col("fold") == k)
-                auc = evaluation.roc_auc(part, "score", LABEL).first()
-                conf = evaluation.confusion_metrics(part, "predicted", LABEL).first()
-                out.append((name, k, conf.tp + conf.fp + conf.fn + conf.tn, conf.tp + conf.fn,
-                            auc.auc, conf.sensitivity, conf.specificity))
-            return out
+            folds = data.folds(name)
+            model = models.logistic(PREDICTORS).fit(folds.where(F.col("fold") != k))
+            held = models.scored(model, folds.where(F.col("fold") == k))
+            return held.select(F.lit(name).alias("training_set"), "fold", "score", "predicted",
+                               LABEL)
         return run
 
-    rows = [r for part in models.run_parallel([one(n) for n in TRAINING_SETS], threads=3)
-            for r in part]
-    return spark.createDataFrame(
-        rows, "training_set string, fold int, n_rows bigint, n_positive bigint, auc double, "
-              "sensitivity double, specificity double")
+    parts = models.run_parallel([one(n, k) for n in TRAINING_SETS for k in range(1, FOLDS + 1)],
+                                threads=CV_THREADS)
+    held = parts[0]
+    for p in parts[1:]:
+        held = held.unionByName(p)
+    held = held.persist()
+    keys = ["training_set", "fold"]
+    pos = F.col(LABEL) == 1
+    hit = F.col("predicted") == 1
+    counts = held.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(pos).alias("n_positive"),
+        F.count_if(pos & hit).alias("tp"), F.count_if(~pos & ~hit).alias("tn"))
+    aucs = evaluation.roc_auc(held, "score", LABEL, group_cols=keys).select(*keys, "auc")
+    table = counts.join(aucs, keys, "left").select(
+        *keys, "n_rows", "n_positive", "auc",
+        ratio("tp", "n_positive").alias("sensitivity"),
+        ratio("tn", F.col("n_rows") - F.col("n_positive")).alias("specificity"))
+    # Fifteen rows: kept as a small local table so the summaries reuse them.
+    rows = table.collect()
+    held.unpersist()
+    return data.spark.createDataFrame(rows, table.schema)
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,56 +470,10 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maximum-likelihood logistic coefficients with standard errors, z and p values.
-
-    Fitted by iteratively reweighted least squares on the raw training split;
-    the normal equations are aggregated across executors.  Constant
-    predictors and predictors that repeat a linear combination of earlier ones
-    are left out of the fit and reported with nulls.
-    """
+    """Maximum-likelihood logistic coefficients with standard errors, z and p values,
+    on the raw training split."""
     data = ModelData.of(spark, data_dir)
-    train = data.training_set("raw")
-    usable = _independent_predictors(train)
-    glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=LABEL,
-                                      featuresCol="features", maxIter=100, tol=1e-10)
-    fitted = glm.fit(VectorAssembler(inputCols=usable, outputCol="features").transform(train))
-    s = fitted.summary
-    coef = list(fitted.coefficients) + [fitted.intercept]
-    names = usable + ["(Intercept)"]
-    try:
-        se, z, p = s.coefficientStandardErrors, s.tValues, s.pValues
-    except Exception:  # no standard errors when the information matrix is singular
-        se = z = p = [None] * len(names)
-    found = {n: (float(c), se[i], z[i], p[i]) for i, (n, c) in enumerate(zip(names, coef))}
-    rows = [(t, *found.get(t, (None, None, None, None))) for t in ["(Intercept)", *PREDICTORS]]
-    return spark.createDataFrame(
-        rows, "term string, estimate double, std_error double, z_value double, p_value double")
-
-
-def _independent_predictors(train: DataFrame, tol: float = 1e-9) -> list[str]:
-    """Predictors that are neither constant nor a linear combination of earlier ones.
-
-    Uses the predictors' covariance matrix (a p x p aggregate) and a pivoted
-    Gram-Schmidt pass over it on the driver.
-    """
-    pairs = [(a, b) for i, a in enumerate(PREDICTORS) for b in PREDICTORS[i:]]
-    row = train.agg(*(F.covar_samp(a, b).alias(f"{a}__{b}") for a, b in pairs)).first()
-    p = len(PREDICTORS)
-    cov = np.zeros((p, p))
-    for a, b in pairs:
-        i, j = PREDICTORS.index(a), PREDICTORS.index(b)
-        cov[i, j] = cov[j, i] = row[f"{a}__{b}"] or 0.0
-    keep: list[int] = []
-    for j in range(p):
-        if cov[j, j] <= tol:
-            continue
-        idx = keep + [j]
-        sub = cov[np.ix_(idx, idx)]
-        scale = np.sqrt(np.diag(sub))
-        corr = sub / np.outer(scale, scale)
-        if np.linalg.eigvalsh(corr).min() > 1e-10:
-            keep.append(j)
-    return [PREDICTORS[j] for j in keep]
+    return models.logistic_coefficient_table(data.training_set("raw"), PREDICTORS)
 
 
 def _minmax_rank(rows: list[tuple[str, float]]) -> list[tuple[str, float, int]]:
@@ -505,7 +481,7 @@ def _minmax_rank(rows: list[tuple[str, float]]) -> list[tuple[str, float, int]]:
         return []
     lo = min(v for _, v in rows)
     hi = max(v for _, v in rows)
-    scaled = [(t, 100.0 if hi == lo else 100.0 * (v - lo) / (hi - lo)) for t, v in rows]
+    scaled = [(t, 100.0 if hi == lo else 100.0 * ((v - lo) / (hi - lo))) for t, v in rows]
     ordered = sorted(scaled, key=lambda r: (-r[1], r[0]))
     return [(t, v, i + 1) for i, (t, v) in enumerate(ordered)]
 

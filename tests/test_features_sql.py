@@ -4,7 +4,7 @@ import pytest
 
 from offerlens.operators import affinity, cleaning, coupons, purchases
 from offerlens.plans import features, jobs
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = [
     (jobs.campaign_durations, cleaning.CAMPAIGN_DURATIONS_SQL),

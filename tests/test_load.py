@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from offerlens.sources.load import LOAD_RAW_TABLES_SQL, load_raw_tables
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 def test_load_counts_match_sql_and_rerun_replaces(spark, odd_dir):

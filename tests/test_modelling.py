@@ -6,8 +6,9 @@ import math
 import numpy as np
 import pytest
 
+from offerlens.operators import models
 from offerlens.plans import modelling
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = [
     (modelling.confusion_metrics_affinity_rule, modelling.CONFUSION_METRICS_AFFINITY_RULE_SQL),
@@ -51,16 +52,29 @@ def _newton_logistic(x, y):
     return beta, np.sqrt(np.diag(cov))
 
 
-def test_logistic_coefficients_match_newton(spark, sf001):
-    data = modelling.ModelData.of(spark, sf001)
-    rows = {r.term: r for r in modelling.logistic_coefficients(spark, sf001).collect()}
-    used = [t for t in modelling.PREDICTORS if rows[t].estimate is not None]
-    train = data.training_set("raw").toPandas()
-    beta, se = _newton_logistic(train[used].to_numpy(float), train[modelling.LABEL].to_numpy(float))
-    for i, t in enumerate(used + ["(Intercept)"]):
-        assert rows[t].estimate == pytest.approx(beta[i], rel=1e-4, abs=1e-6)
-        assert rows[t].std_error == pytest.approx(se[i], rel=1e-3)
-        assert rows[t].z_value == pytest.approx(beta[i] / se[i], rel=1e-3, abs=1e-6)
+def test_logistic_coefficients_match_newton(spark):
+    rng = np.random.default_rng(4)
+    n = 3000
+    x = rng.normal(size=(n, 3))
+    y = (rng.random(n) < 1 / (1 + np.exp(-(0.5 + x @ np.array([1.0, -0.7, 0.0]))))).astype(float)
+    # Made-up rows: a constant column and a copy of a combination of two others.
+    rows = [(float(a), float(b), float(c), 1.0, float(a + b), int(t))
+            for (a, b, c), t in zip(x, y)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, k double, ab double, "
+                                     "redemption_status int")
+    table = {r.term: r for r in models.logistic_coefficient_table(
+        df, ["a", "b", "c", "k", "ab"]).collect()}
+    assert table["k"].estimate is None and table["ab"].estimate is None
+    beta, se = _newton_logistic(x, y)
+    for i, t in enumerate(["a", "b", "c", "(Intercept)"]):
+        assert table[t].estimate == pytest.approx(beta[i], rel=1e-5, abs=1e-7)
+        assert table[t].std_error == pytest.approx(se[i], rel=1e-4)
+        assert table[t].z_value == pytest.approx(beta[i] / se[i], rel=1e-4, abs=1e-6)
+        assert table[t].p_value == pytest.approx(math.erfc(abs(beta[i] / se[i]) / math.sqrt(2)),
+                                                 rel=1e-3, abs=1e-12)
+
+
+def test_logistic_importance_ranks(spark, sf001):
     imp = modelling.feature_importance_logistic(spark, sf001).collect()
     assert max(r.importance for r in imp) == 100.0
     assert sorted(r.rank for r in imp) == list(range(1, len(imp) + 1))

@@ -6,7 +6,7 @@ import pytest
 
 from offerlens.operators import profiling, reports
 from offerlens.plans import jobs
-from tests.oracle import assert_matches_sql, duck_rows
+from tests.sql_check import assert_matches_sql, duck_rows
 
 CASES = [
     (jobs.table_overview, profiling.TABLE_OVERVIEW_SQL),
