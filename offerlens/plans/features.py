@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField, StructType)
 
 from offerlens.functions.dates import parse_iso_strict
-from offerlens.operators.affinity import covered_items, offered_pair_affinity, with_affinity_flag
+from offerlens.operators.affinity import offered_pair_affinity, with_affinity_flag
 from offerlens.operators.cleaning import campaign_durations
 from offerlens.operators.coupons import coupon_breadth
 from offerlens.operators.joins import broadcast_if_small
-from offerlens.operators.purchases import customer_profile, merge_rollup, purchase_rollup
+from offerlens.operators.history import affinity_as_of, item_first_days, profile_as_of
+from offerlens.operators.purchases import customer_profile, purchase_rollup
 
 FEATURE_SCHEMA = StructType([
     StructField("id", LongType()), StructField("customer_id", LongType()),
@@ -96,34 +97,28 @@ def build_offer_features_as_of_campaign(campaigns: DataFrame, products: DataFram
                                         offers: DataFrame) -> DataFrame:
     """The feature table built only from purchases dated before each offer's campaign.
 
-    Purchase lines with a usable date are rolled up per (customer, item, day)
-    and joined to the distinct (customer, campaign start) cut-offs the
-    customer was offered, keeping days strictly before the start.  A customer
-    meets at most as many cut-offs as there are campaigns, so the expansion is
-    bounded by the campaign count, not by the data.
+    Purchase lines with a usable date are rolled up per (customer, item, day).
+    History features for each distinct (customer, campaign start) cut-off are
+    running totals over the customer's days (see :mod:`offerlens.operators.history`),
+    so purchase rows are never repeated per cut-off.  The affinity flag
+    compares the first day the customer bought one of the coupon's items with
+    the campaign start.
     """
-    camp_all = _campaign_columns(campaigns)
-    camp = broadcast_if_small(camp_all, MAX_BROADCAST_CAMPAIGNS)
+    camp = broadcast_if_small(_campaign_columns(campaigns), MAX_BROADCAST_CAMPAIGNS)
     dated = (transactions.withColumn("day", parse_iso_strict("date"))
              .where(F.col("day").isNotNull()))
     daily = purchase_rollup(dated, keys=("customer_id", "day"))
+    items = item_first_days(daily, products)
     offers_c = offers.join(camp, "campaign_id", "left")
     cutoffs = (offers_c.where(F.col("start_date").isNotNull())
                .select("customer_id", "start_date").distinct())
-    history = (daily.join(cutoffs, "customer_id")
-               .where(F.col("day") < F.col("start_date")))
-    keys = ("customer_id", "start_date")
-    rollup = merge_rollup(history, keys)
-    profile = _profile_columns(customer_profile(rollup, products, keys), list(keys))
-    offered = (offers_c.where(F.col("start_date").isNotNull())
-               .select("customer_id", "coupon_id", "start_date").distinct())
-    hits = (offered.join(covered_items(coupon_items), "coupon_id")
-            .join(rollup.select(*keys, "item_id"), [*keys, "item_id"], "left_semi")
-            .select("customer_id", "coupon_id", "start_date").distinct()
-            .withColumn("_hit", F.lit(1)))
+    profile = profile_as_of(daily, products, cutoffs, items)
+    affinity = affinity_as_of(offers_c.select("customer_id", "coupon_id").distinct(),
+                              coupon_items, items)
     coupons = coupon_breadth(coupon_items, products).drop("coupon_n_brand_types")
-    df = (offers_c.join(hits, ["customer_id", "coupon_id", "start_date"], "left")
-          .withColumn("bought_coupon_item", F.col("_hit"))
+    hit = F.col("first_affinity_day") < F.col("start_date")
+    df = (offers_c.join(affinity, ["customer_id", "coupon_id"], "left")
+          .withColumn("bought_coupon_item", F.when(hit, 1))
           .join(coupons, "coupon_id", "left")
           .join(profile, ["customer_id", "start_date"], "left"))
     return _finish(df)
