@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.operators.cleaning import campaign_durations
+from offerlens.operators.joins import broadcast_if_small
+
 
 def bought_items(transactions: DataFrame) -> DataFrame:
     """Distinct (customer_id, item_id) pairs ever bought."""
@@ -91,3 +94,65 @@ SELECT CAST(bought_coupon_item AS INTEGER) AS bought_coupon_item, count(*) AS of
        (count(*) FILTER (WHERE redemption_status = 1)) / count(*) AS redemption_rate
 FROM f GROUP BY bought_coupon_item
 """
+
+
+# Two-sided 95% normal quantile of the uplift interval.
+Z_95 = 1.959963984540054
+# The campaign table does not grow with the data; above this many rows it is
+# joined by shuffle instead of broadcast.
+MAX_BROADCAST_CAMPAIGNS = 100_000
+
+
+def campaign_uplift_by_affinity(campaigns: DataFrame, offers: DataFrame,
+                                transactions: DataFrame, coupon_items: DataFrame) -> DataFrame:
+    """Per campaign type: redemption rates with and without affinity, and their difference.
+
+    The difference (with minus without) has a 95% Wald interval,
+    diff +- z sqrt(p1 (1 - p1) / n1 + p0 (1 - p0) / n0); it is null when
+    either group is empty.  Offers of an unknown campaign have a null type.
+    The campaign table is broadcast only after its size is checked.
+    """
+    flagged = with_affinity_flag(offers, offered_pair_affinity(offers, transactions, coupon_items))
+    per_campaign = flagged.groupBy("campaign_id").agg(
+        F.count_if(F.col("bought_coupon_item") == 1).alias("n1"),
+        F.count_if((F.col("bought_coupon_item") == 1) & (F.col("redemption_status") == 1))
+        .alias("r1"),
+        F.count_if(F.col("bought_coupon_item") == 0).alias("n0"),
+        F.count_if((F.col("bought_coupon_item") == 0) & (F.col("redemption_status") == 1))
+        .alias("r0"))
+    types = broadcast_if_small(campaign_durations(campaigns).select("campaign_id", "campaign_type"),
+                               MAX_BROADCAST_CAMPAIGNS)
+    per_type = (per_campaign.join(types, "campaign_id", "left").groupBy("campaign_type")
+                .agg(*(F.sum(c).alias(c) for c in ("n1", "r1", "n0", "r0"))))
+    p1 = F.try_divide(F.col("r1").cast("double"), F.col("n1").cast("double"))
+    p0 = F.try_divide(F.col("r0").cast("double"), F.col("n0").cast("double"))
+    se = F.sqrt(F.try_divide(p1 * (1 - p1), F.col("n1").cast("double"))
+                + F.try_divide(p0 * (1 - p0), F.col("n0").cast("double")))
+    return per_type.select(
+        "campaign_type", F.col("n1").alias("offers_with_affinity"),
+        p1.alias("rate_with_affinity"), F.col("n0").alias("offers_without_affinity"),
+        p0.alias("rate_without_affinity"), (p1 - p0).alias("uplift"),
+        (p1 - p0 - F.lit(Z_95) * se).alias("uplift_lower"),
+        (p1 - p0 + F.lit(Z_95) * se).alias("uplift_upper"))
+
+CAMPAIGN_UPLIFT_BY_AFFINITY_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, item_id FROM transactions),
+c AS (SELECT DISTINCT coupon_id, item_id FROM coupon_items),
+p AS (SELECT DISTINCT b.customer_id, c.coupon_id FROM b JOIN c ON b.item_id = c.item_id),
+f AS (SELECT o.*, CASE WHEN p.customer_id IS NULL THEN 0 ELSE 1 END AS k
+      FROM offers o LEFT JOIN p ON o.customer_id = p.customer_id AND o.coupon_id = p.coupon_id),
+g AS (SELECT cm.campaign_type,
+             count(*) FILTER (WHERE k = 1) AS n1,
+             count(*) FILTER (WHERE k = 1 AND redemption_status = 1) AS r1,
+             count(*) FILTER (WHERE k = 0) AS n0,
+             count(*) FILTER (WHERE k = 0 AND redemption_status = 1) AS r0
+      FROM f LEFT JOIN campaigns cm ON f.campaign_id = cm.campaign_id
+      GROUP BY cm.campaign_type),
+r AS (SELECT *, CASE WHEN n1 > 0 THEN r1 / n1 END AS p1, CASE WHEN n0 > 0 THEN r0 / n0 END AS p0
+      FROM g)
+SELECT campaign_type, n1 AS offers_with_affinity, p1 AS rate_with_affinity,
+       n0 AS offers_without_affinity, p0 AS rate_without_affinity, p1 - p0 AS uplift,
+       p1 - p0 - 1.959963984540054 * sqrt(p1 * (1 - p1) / n1 + p0 * (1 - p0) / n0) AS uplift_lower,
+       p1 - p0 + 1.959963984540054 * sqrt(p1 * (1 - p1) / n1 + p0 * (1 - p0) / n0) AS uplift_upper
+FROM r
+"""

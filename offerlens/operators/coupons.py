@@ -117,3 +117,28 @@ SELECT c.coupon_id,
 FROM c LEFT JOIN transactions t ON c.item_id = t.item_id
 GROUP BY c.coupon_id
 """
+
+
+def coupon_category_mix(coupon_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per coupon and category: distinct covered items and their share of the coupon's items.
+
+    Repeated mapping rows count once; an unknown item or a missing category
+    forms a null category of its own.  The shares of a coupon add up to 1.
+    The per-coupon total is a window over the coupon's categories, which are
+    few, after the rows are reduced to distinct (coupon, item) pairs.
+    """
+    pairs = with_item_attributes(coupon_items.select("coupon_id", "item_id").distinct(), products)
+    per = pairs.groupBy("coupon_id", "category").agg(F.count(F.lit(1)).alias("n_items"))
+    total = F.sum("n_items").over(Window.partitionBy("coupon_id"))
+    return per.select("coupon_id", "category", "n_items",
+                      (F.col("n_items") / total).alias("item_share"))
+
+
+COUPON_CATEGORY_MIX_SQL = """
+WITH c AS (SELECT DISTINCT coupon_id, item_id FROM coupon_items),
+a AS (SELECT c.coupon_id, p.category FROM c LEFT JOIN products p ON c.item_id = p.item_id),
+g AS (SELECT coupon_id, category, count(*) AS n_items FROM a GROUP BY coupon_id, category)
+SELECT coupon_id, category, n_items,
+       n_items / sum(n_items) OVER (PARTITION BY coupon_id) AS item_share
+FROM g
+"""

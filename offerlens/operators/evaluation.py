@@ -43,6 +43,57 @@ def confusion_metrics(df: DataFrame, predicted: str, actual: str, positive: int
         ratio(acc - chance, F.lit(1.0) - chance).alias("kappa"))
 
 
+# Two-sided 95% normal quantile of the accuracy interval.
+Z_95 = 1.959963984540054
+# Abramowitz and Stegun 7.1.26: erfc(x) ~ t (a1 + t (a2 + ...)) exp(-x^2), t = 1 / (1 + p x),
+# absolute error below 1.5e-7 for x >= 0.  The constants are p, a1, ..., a5.
+ERFC_P = 0.3275911
+ERFC_A = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
+
+
+def erfc_nonneg(x: Column) -> Column:
+    """Complementary error function of a non-negative column (closed form, error < 1.5e-7)."""
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(ERFC_P) * x)
+    poly = F.lit(ERFC_A[-1])
+    for a in reversed(ERFC_A[:-1]):
+        poly = F.lit(a) + t * poly
+    return t * poly * F.exp(-(x * x))
+
+
+def confusion_statistics(df: DataFrame, predicted: str, actual: str,
+                         positive: int = 1) -> DataFrame:
+    """One row of the further statistics of a 2 x 2 confusion table.
+
+    n; the no-information rate (share of the larger actual class);
+    accuracy with its 95% Wilson score interval; detection rate tp / n and
+    detection prevalence (tp + fp) / n; McNemar's statistic with continuity
+    correction, (|fp - fn| - 1)^2 / (fp + fn), and its chi-square (1 degree
+    of freedom) p-value erfc(sqrt(x / 2)).  A ratio with a zero divisor is null.
+    """
+    p = F.col(predicted) == positive
+    a = F.col(actual) == positive
+    counts = df.agg(F.count_if(p & a).alias("tp"), F.count_if(p & ~a).alias("fp"),
+                    F.count_if(~p & a).alias("fn"), F.count_if(~p & ~a).alias("tn"))
+    n = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    acc = ratio(F.col("tp") + F.col("tn"), n)
+    z2 = F.lit(Z_95 * Z_95)
+    shrink = 1 + ratio(z2, n)
+    centre = ratio(acc + ratio(z2, 2 * n), shrink)
+    half = ratio(F.lit(Z_95) * F.sqrt(ratio(acc * (1 - acc), n) + ratio(z2, 4 * n * n)), shrink)
+    discordant = F.col("fp") + F.col("fn")
+    mcnemar = ratio((F.abs(F.col("fp") - F.col("fn")) - 1) ** 2, discordant)
+    positives = F.col("tp") + F.col("fn")
+    return counts.select(
+        n.alias("n"),
+        ratio(F.greatest(positives, n - positives), n).alias("no_information_rate"),
+        acc.alias("accuracy"), (centre - half).alias("accuracy_lower"),
+        (centre + half).alias("accuracy_upper"),
+        ratio("tp", n).alias("detection_rate"),
+        ratio(F.col("tp") + F.col("fp"), n).alias("detection_prevalence"),
+        mcnemar.alias("mcnemar_statistic"),
+        erfc_nonneg(F.sqrt(mcnemar / 2)).alias("mcnemar_p_value"))
+
+
 def _score_counts(df: DataFrame, score: str, actual: str, positive: int,
                   group_cols: list[str] | None = None) -> DataFrame:
     return (df.where(F.col(score).isNotNull())

@@ -18,7 +18,8 @@ from offerlens.operators.affinity import offered_pair_affinity, with_affinity_fl
 from offerlens.operators.cleaning import campaign_durations
 from offerlens.operators.coupons import coupon_breadth
 from offerlens.operators.joins import broadcast_if_small
-from offerlens.operators.history import affinity_as_of, item_first_days, profile_as_of
+from offerlens.operators.history import (affinity_as_of, item_first_days, profile_as_of,
+                                         recency_as_of)
 from offerlens.operators.purchases import customer_profile, purchase_rollup
 
 FEATURE_SCHEMA = StructType([
@@ -124,6 +125,25 @@ def build_offer_features_as_of_campaign(campaigns: DataFrame, products: DataFram
     return _finish(df)
 
 
+def build_customer_recency(campaigns: DataFrame, transactions: DataFrame,
+                           offers: DataFrame) -> DataFrame:
+    """Per offer: days from the customer's last purchase, and last coupon line, to campaign start.
+
+    Only lines with a usable date strictly before the campaign's start count.
+    Null when there is none, or when the campaign or its start is unknown.
+    """
+    camp = broadcast_if_small(_campaign_columns(campaigns).select("campaign_id", "start_date"),
+                              MAX_BROADCAST_CAMPAIGNS)
+    dated = (transactions.withColumn("day", parse_iso_strict("date"))
+             .where(F.col("day").isNotNull()))
+    offers_c = offers.join(camp, "campaign_id", "left")
+    cutoffs = (offers_c.where(F.col("start_date").isNotNull())
+               .select("customer_id", "start_date").distinct())
+    return (offers_c.join(recency_as_of(dated, cutoffs), ["customer_id", "start_date"], "left")
+            .select("id", "customer_id", "campaign_id", "days_since_last_purchase",
+                    "days_since_last_redemption"))
+
+
 AS_OF_COLUMNS = ["id", "campaign_id", "redemption_status", *HISTORY_COLUMNS]
 
 
@@ -264,3 +284,27 @@ LEFT JOIN ca ON o.customer_id = ca.customer_id AND o.s = ca.s
 LEFT JOIN bm ON o.customer_id = bm.customer_id AND o.s = bm.s
 LEFT JOIN aff ON o.customer_id = aff.customer_id AND o.s = aff.s AND o.coupon_id = aff.coupon_id
 """
+
+CUSTOMER_RECENCY_SQL = """
+WITH camp AS (
+  SELECT campaign_id,
+         CASE WHEN regexp_full_match(start_date, '[0-9]{2}/[0-9]{2}/[0-9]{2}') THEN
+           try_strptime((CASE WHEN CAST(substr(start_date, 7, 2) AS INT) < 69 THEN '20' ELSE '19' END)
+                        || substr(start_date, 7, 2) || '-' || substr(start_date, 4, 2) || '-'
+                        || substr(start_date, 1, 2), '%Y-%m-%d')::DATE END AS s
+  FROM campaigns),
+o AS (SELECT offers.*, camp.s FROM offers LEFT JOIN camp ON offers.campaign_id = camp.campaign_id),
+tr AS (SELECT customer_id, coupon_discount,
+              CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN try_strptime(date, '%Y-%m-%d')::DATE END AS day
+       FROM transactions),
+l AS (SELECT o.id, max(tr.day) AS last_day,
+             max(tr.day) FILTER (WHERE tr.coupon_discount IS NOT NULL AND tr.coupon_discount <> 0)
+               AS last_coupon_day
+      FROM o JOIN tr ON o.customer_id = tr.customer_id AND tr.day < o.s
+      GROUP BY o.id)
+SELECT o.id, o.customer_id, o.campaign_id,
+       CAST(o.s - l.last_day AS INTEGER) AS days_since_last_purchase,
+       CAST(o.s - l.last_coupon_day AS INTEGER) AS days_since_last_redemption
+FROM o LEFT JOIN l ON o.id = l.id
+"""

@@ -292,3 +292,22 @@ def feature_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the six raw tables, quarantine unusable lines and write both; summary per table."""
     return load.load_raw_tables(spark, data_dir, out_dir or workspace(spark, "typed"))
+
+
+def coupon_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coupon, the share of its distinct covered items in each category."""
+    t = Tables(spark, data_dir)
+    return coupons.coupon_category_mix(t.coupon_items, t.products)
+
+
+def campaign_uplift_by_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign type, redemption-rate difference with and without affinity, with a 95% interval."""
+    t = Tables(spark, data_dir)
+    return affinity.campaign_uplift_by_affinity(t.campaigns, t.offers, t.transactions,
+                                                t.coupon_items)
+
+
+def customer_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer, days since the customer's last purchase and last coupon line before the campaign."""
+    t = Tables(spark, data_dir)
+    return features.build_customer_recency(t.campaigns, t.transactions, t.offers)

@@ -537,6 +537,25 @@ def confusion_metrics_affinity_rule(spark: SparkSession, data_dir: str) -> DataF
                                         LABEL)
 
 
+def confusion_statistics_affinity_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy interval, no-information rate, detection rates and McNemar's test of the rule."""
+    return evaluation.confusion_statistics(_test_features(spark, data_dir), "bought_coupon_item",
+                                           LABEL)
+
+
+def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-table columns proposed for dropping so no kept pair has |r| above 0.7.
+
+    The pairwise matrix is computed over the whole table in one aggregation;
+    the choice runs on its one row per pair.  Rows: drop_order (1 first),
+    column_name.
+    """
+    matrix = correlation_matrix(spark, data_dir)
+    dropped = selection.correlation_filter(matrix, CORRELATED_COLUMNS, cutoff=CORRELATION_CUTOFF)
+    return spark.createDataFrame(list(enumerate(dropped, start=1)),
+                                 "drop_order int, column_name string")
+
+
 def roc_curve_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve of the baseline score redeemed_n_items on test offers."""
     return evaluation.roc_curve(_test_features(spark, data_dir), "redeemed_n_items", LABEL)
@@ -555,6 +574,8 @@ def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feature-table columns screened for near-constant values and correlated pairs.
 SCREENED_COLUMNS = [c for c in features.FEATURE_COLUMNS if c not in ("id", LABEL)]
 CORRELATED_COLUMNS = [c for c in features.FEATURE_COLUMNS if c != LABEL]
+# Pairs with |r| above this are broken up by the correlation filter.
+CORRELATION_CUTOFF = 0.7
 
 
 def near_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,6 +614,31 @@ SELECT tp, fp, fn, tn, acc AS accuracy, sens AS sensitivity, spec AS specificity
 FROM r
 """
 
+CONFUSION_STATISTICS_AFFINITY_RULE_SQL = _F + """
+, c AS (SELECT count(*) FILTER (WHERE bought_coupon_item = 1 AND redemption_status = 1) AS tp,
+               count(*) FILTER (WHERE bought_coupon_item = 1 AND redemption_status <> 1) AS fp,
+               count(*) FILTER (WHERE bought_coupon_item <> 1 AND redemption_status = 1) AS fn,
+               count(*) FILTER (WHERE bought_coupon_item <> 1 AND redemption_status <> 1) AS tn
+        FROM f WHERE campaign_id > 14),
+r AS (SELECT *, tp + fp + fn + tn AS n, 1.959963984540054 ^ 2 AS z2,
+             CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn) / (tp + fp + fn + tn) END AS acc,
+             CASE WHEN fp + fn > 0 THEN (abs(fp - fn) - 1) ^ 2 / (fp + fn) END AS m
+      FROM c),
+w AS (SELECT *, CASE WHEN n > 0 THEN (acc + z2 / (2 * n)) / (1 + z2 / n) END AS centre,
+             CASE WHEN n > 0 THEN 1.959963984540054 * sqrt(acc * (1 - acc) / n + z2 / (4 * n * n))
+                                  / (1 + z2 / n) END AS half,
+             1 / (1 + 0.3275911 * sqrt(m / 2)) AS t
+      FROM r)
+SELECT n, CASE WHEN n > 0 THEN greatest(tp + fn, n - (tp + fn)) / n END AS no_information_rate,
+       acc AS accuracy, centre - half AS accuracy_lower, centre + half AS accuracy_upper,
+       CASE WHEN n > 0 THEN tp / n END AS detection_rate,
+       CASE WHEN n > 0 THEN (tp + fp) / n END AS detection_prevalence,
+       m AS mcnemar_statistic,
+       t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027
+         + t * 1.061405429)))) * exp(-(m / 2)) AS mcnemar_p_value
+FROM w
+"""
+
 ROC_CURVE_BASELINE_SQL = _F + """
 , t AS (SELECT CAST(redeemed_n_items AS DOUBLE) AS s, redemption_status AS y
         FROM f WHERE campaign_id > 14 AND redeemed_n_items IS NOT NULL),

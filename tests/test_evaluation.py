@@ -82,3 +82,30 @@ def test_quantile_summary_orders(spark):
     row = evaluation.quantile_summary(df, ["g"], "v").first()
     assert (row.min, row.q1, row.median, row.q3, row.max) == (1.0, 2.0, 3.0, 4.0, 10.0)
     assert row.mean == pytest.approx(4.0)
+
+
+def test_confusion_statistics_closed_forms(spark):
+    import math
+    # tp=30, fp=12, fn=4, tn=54
+    rows = [(1, 1)] * 30 + [(1, 0)] * 12 + [(0, 1)] * 4 + [(0, 0)] * 54
+    df = spark.createDataFrame(rows, "predicted int, label int")
+    row = evaluation.confusion_statistics(df, "predicted", "label").first()
+    n, acc, z = 100, 0.84, evaluation.Z_95
+    centre = (acc + z * z / (2 * n)) / (1 + z * z / n)
+    half = z * math.sqrt(acc * (1 - acc) / n + z * z / (4 * n * n)) / (1 + z * z / n)
+    assert row.n == n and row.accuracy == pytest.approx(acc)
+    assert row.no_information_rate == pytest.approx(0.66)
+    assert row.accuracy_lower == pytest.approx(centre - half)
+    assert row.accuracy_upper == pytest.approx(centre + half)
+    assert row.detection_rate == pytest.approx(0.30)
+    assert row.detection_prevalence == pytest.approx(0.42)
+    stat = (abs(12 - 4) - 1) ** 2 / 16
+    assert row.mcnemar_statistic == pytest.approx(stat)
+    assert row.mcnemar_p_value == pytest.approx(math.erfc(math.sqrt(stat / 2)), abs=2e-7)
+
+
+def test_confusion_statistics_empty_is_null(spark):
+    df = spark.createDataFrame([], "predicted int, label int")
+    row = evaluation.confusion_statistics(df, "predicted", "label").first()
+    assert row.n == 0
+    assert row.accuracy is None and row.accuracy_lower is None and row.mcnemar_statistic is None

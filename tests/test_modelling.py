@@ -12,6 +12,8 @@ from tests.sql_check import assert_matches_sql
 
 CASES = [
     (modelling.confusion_metrics_affinity_rule, modelling.CONFUSION_METRICS_AFFINITY_RULE_SQL),
+    (modelling.confusion_statistics_affinity_rule,
+     modelling.CONFUSION_STATISTICS_AFFINITY_RULE_SQL),
     (modelling.roc_curve_baseline, modelling.ROC_CURVE_BASELINE_SQL),
     (modelling.roc_auc_baseline, modelling.ROC_AUC_BASELINE_SQL),
     (modelling.near_zero_variance, modelling.NEAR_ZERO_VARIANCE_SQL),
@@ -120,3 +122,13 @@ def test_rebalanced_sets(spark, sf001):
     assert sum(r.n_rows for r in rose) == n
     for r in rose:
         assert abs(r.n_rows - n / 2) <= 4 * math.sqrt(n) / 2
+
+
+def test_correlation_filter_leaves_no_pair_above_cutoff(spark, sf001):
+    dropped = [r.column_name for r in
+               modelling.correlation_filter(spark, sf001).orderBy("drop_order").collect()]
+    assert set(dropped) <= set(modelling.CORRELATED_COLUMNS)
+    kept = set(modelling.CORRELATED_COLUMNS) - set(dropped)
+    for r in modelling.correlation_matrix(spark, sf001).collect():
+        if r.col_a in kept and r.col_b in kept and r.r is not None:
+            assert abs(r.r) <= modelling.CORRELATION_CUTOFF
