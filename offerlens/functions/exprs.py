@@ -37,3 +37,30 @@ def is_coupon_line(coupon_discount: Column | str = "coupon_discount") -> Column:
     """A purchase line on which a coupon discount applied: present and not zero."""
     c = _col(coupon_discount)
     return c.isNotNull() & (c != 0)
+
+
+def cents(amount: Column | str) -> Column:
+    """An exact two-decimal money amount as a whole number of cents (a long).
+
+    Sums of longs stay in fast fixed-width arithmetic, while a sum of
+    decimal(18,2) widens to decimal(28,2), which Spark computes with
+    arbitrary-precision objects.  With ANSI mode an overflow raises rather than
+    wraps.
+    """
+    return (_col(amount) * 100).cast("long")
+
+
+def cents_to_money(total_cents: Column | str) -> Column:
+    """A sum of cents back to an exact decimal(28,2) amount."""
+    return (_col(total_cents).cast("decimal(26,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(
+        "decimal(28,2)")
+
+
+def cents_mean(total_cents: Column | str, count: Column | str) -> Column:
+    """Mean amount from a sum of cents and a count, as a double; null for no values.
+
+    Equal to :func:`decimal_mean` of the decimal sum: below 2^53 cents both
+    round the same exact quotient once.
+    """
+    return F.when(_col(count) > 0, (_col(total_cents).cast("double") / 100.0)
+                  / _col(count).cast("double"))

@@ -14,33 +14,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions.exprs import decimal_mean, is_coupon_line, n_distinct_with_null
+from offerlens.functions.exprs import (cents, cents_mean, cents_to_money, decimal_mean,
+                                      is_coupon_line, n_distinct_with_null)
 
 ATTRIBUTES = ("brand", "brand_type", "category")
 
 
-ROLLUP_MEASURES = ("n_lines", "n_coupon_lines", "price_sum", "price_n", "coupon_sum",
-                   "coupon_n", "quantity_sum", "quantity_n", "other_sum", "other_n")
+ROLLUP_MEASURES = ("n_lines", "n_coupon_lines", "price_cents", "price_n", "coupon_cents",
+                   "coupon_n", "quantity_sum", "quantity_n", "other_cents", "other_n")
 
 
 def purchase_rollup(transactions: DataFrame, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """One row per (keys..., item_id) with line counts and exact sums.
 
-    Columns: n_lines, n_coupon_lines, and ``<v>_sum`` / ``<v>_n`` (sum and
-    count of non-null values) for price, coupon, quantity and other discount.
-    The measures add up, so a finer roll-up can be rolled up again with
+    Columns: n_lines, n_coupon_lines, and for price, coupon discount and
+    other discount ``<v>_cents`` / ``<v>_n`` (exact sum in cents and count of
+    non-null values); for quantity ``quantity_sum`` / ``quantity_n``.  The
+    measures add up, so a finer roll-up can be rolled up again with
     :func:`merge_rollup`.
     """
-    def sum_and_count(column: str, name: str):
-        return [F.sum(column).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n")]
+    def money(column: str, name: str):
+        return [F.sum(cents(column)).alias(f"{name}_cents"), F.count(column).alias(f"{name}_n")]
 
     return (transactions.groupBy(*keys, "item_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(is_coupon_line()).alias("n_coupon_lines"),
-        *sum_and_count("selling_price", "price"),
-        *sum_and_count("coupon_discount", "coupon"),
-        *sum_and_count("quantity", "quantity"),
-        *sum_and_count("other_discount", "other")))
+        *money("selling_price", "price"),
+        *money("coupon_discount", "coupon"),
+        F.sum("quantity").alias("quantity_sum"), F.count("quantity").alias("quantity_n"),
+        *money("other_discount", "other")))
 
 
 def merge_rollup(rollup: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -57,7 +59,7 @@ def with_item_attributes(df: DataFrame, products: DataFrame) -> DataFrame:
 def customer_revenue(transactions: DataFrame) -> DataFrame:
     """Exact total selling price per customer, not multiplied by quantity."""
     return transactions.groupBy("customer_id").agg(
-        F.sum("selling_price").cast("decimal(28,2)").alias("revenue"))
+        cents_to_money(F.sum(cents("selling_price"))).alias("revenue"))
 
 
 CUSTOMER_REVENUE_SQL = """
@@ -72,12 +74,12 @@ def customer_averages(transactions: DataFrame) -> DataFrame:
     Means run over all lines, zeros and repeated lines included, nulls skipped.
     """
     def mean(column: str):
-        return decimal_mean(F.sum(column), F.count(column))
+        return cents_mean(F.sum(cents(column)), F.count(column))
 
     return transactions.groupBy("customer_id").agg(
         mean("selling_price").alias("avg_price"),
         mean("coupon_discount").alias("avg_coupon_discount"),
-        mean("quantity").alias("avg_quantity"),
+        decimal_mean(F.sum("quantity"), F.count("quantity")).alias("avg_quantity"),
         mean("other_discount").alias("avg_other_discount"))
 
 
@@ -157,14 +159,15 @@ def customer_brand_coupon_discount(transactions: DataFrame, products: DataFrame)
     Unknown items form a null brand, which is a group of its own.
     """
     per_item = transactions.groupBy("customer_id", "item_id").agg(
-        F.sum("coupon_discount").alias("coupon_sum"), F.count("coupon_discount").alias("coupon_n"))
+        F.sum(cents("coupon_discount")).alias("coupon_cents"),
+        F.count("coupon_discount").alias("coupon_n"))
     return _brand_mean_of_means(with_item_attributes(per_item, products))
 
 
 def _brand_mean_of_means(rollup_with_brand: DataFrame,
                          keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     per_brand = rollup_with_brand.groupBy(*keys, "brand").agg(
-        decimal_mean(F.sum("coupon_sum"), F.sum("coupon_n")).alias("brand_mean"))
+        cents_mean(F.sum("coupon_cents"), F.sum("coupon_n")).alias("brand_mean"))
     return per_brand.groupBy(*keys).agg(
         F.avg("brand_mean").alias("avg_brand_coupon_discount"))
 
@@ -191,11 +194,11 @@ def customer_profile(rollup: DataFrame, products: DataFrame,
     redeemed = F.col("n_coupon_lines") > 0
     main = enriched.groupBy(*keys).agg(
         F.sum("n_lines").alias("n_lines"),
-        F.sum("price_sum").cast("decimal(28,2)").alias("revenue"),
+        cents_to_money(F.sum("price_cents")).alias("revenue"),
         *_breadth_aggs("bought"),
         *_breadth_aggs("redeemed", redeemed),
-        decimal_mean(F.sum("price_sum"), F.sum("price_n")).alias("avg_price"),
-        decimal_mean(F.sum("coupon_sum"), F.sum("coupon_n")).alias("avg_coupon_discount"),
+        cents_mean(F.sum("price_cents"), F.sum("price_n")).alias("avg_price"),
+        cents_mean(F.sum("coupon_cents"), F.sum("coupon_n")).alias("avg_coupon_discount"),
         decimal_mean(F.sum("quantity_sum"), F.sum("quantity_n")).alias("avg_quantity"),
-        decimal_mean(F.sum("other_sum"), F.sum("other_n")).alias("avg_other_discount"))
+        cents_mean(F.sum("other_cents"), F.sum("other_n")).alias("avg_other_discount"))
     return main.join(_brand_mean_of_means(enriched, keys), list(keys), "left")
