@@ -9,7 +9,7 @@ campaign, so the training and test splits later read only their campaigns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField, StructType)
 
@@ -144,6 +144,33 @@ def build_customer_recency(campaigns: DataFrame, transactions: DataFrame,
                     "days_since_last_redemption"))
 
 
+# Upper edges, in days, of the recency bands of redemption_by_recency: 0-7, 8-30,
+# 31-90, 91-365 and over 365 days since the last coupon-discounted purchase.
+RECENCY_BAND_EDGES = (7, 30, 90, 365)
+
+
+def recency_band(days: str) -> Column:
+    """Band label of a day count: 'none' when null, else '<=7' ... '>365'."""
+    c = F.col(days)
+    out = F.when(c.isNull(), F.lit("none"))
+    for edge in RECENCY_BAND_EDGES:
+        out = out.when(c <= edge, F.lit(f"<={edge}"))
+    return out.otherwise(F.lit(f">{RECENCY_BAND_EDGES[-1]}"))
+
+
+def redemption_by_recency(recency: DataFrame, offers: DataFrame) -> DataFrame:
+    """Offers, redemptions and rate per band of days since the last coupon line.
+
+    ``recency`` is the per-offer table of :func:`build_customer_recency`; it
+    is joined back to the offers by id to read the label.
+    """
+    labelled = recency.join(offers.select("id", "redemption_status"), "id")
+    return labelled.groupBy(recency_band("days_since_last_redemption").alias("recency_band")).agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        F.count_if(F.col("redemption_status") == 1).alias("n_redeemed"),
+    ).withColumn("redemption_rate", F.col("n_redeemed") / F.col("n_offers"))
+
+
 AS_OF_COLUMNS = ["id", "campaign_id", "redemption_status", *HISTORY_COLUMNS]
 
 
@@ -308,3 +335,17 @@ SELECT o.id, o.customer_id, o.campaign_id,
        CAST(o.s - l.last_coupon_day AS INTEGER) AS days_since_last_redemption
 FROM o LEFT JOIN l ON o.id = l.id
 """
+
+REDEMPTION_BY_RECENCY_SQL = "WITH r AS (" + CUSTOMER_RECENCY_SQL + """),
+b AS (SELECT CASE WHEN r.days_since_last_redemption IS NULL THEN 'none'
+                  WHEN r.days_since_last_redemption <= 7 THEN '<=7'
+                  WHEN r.days_since_last_redemption <= 30 THEN '<=30'
+                  WHEN r.days_since_last_redemption <= 90 THEN '<=90'
+                  WHEN r.days_since_last_redemption <= 365 THEN '<=365'
+                  ELSE '>365' END AS recency_band, o.redemption_status
+      FROM r JOIN offers o ON r.id = o.id)
+SELECT recency_band, count(*) AS n_offers,
+       count(*) FILTER (WHERE redemption_status = 1) AS n_redeemed,
+       (count(*) FILTER (WHERE redemption_status = 1)) / count(*) AS redemption_rate
+FROM b GROUP BY recency_band
+"""

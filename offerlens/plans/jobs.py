@@ -311,3 +311,10 @@ def customer_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer, days since the customer's last purchase and last coupon line before the campaign."""
     t = Tables(spark, data_dir)
     return features.build_customer_recency(t.campaigns, t.transactions, t.offers)
+
+
+def redemption_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemption rate by bands of days since the customer's last coupon line before the campaign."""
+    t = Tables(spark, data_dir)
+    recency = features.build_customer_recency(t.campaigns, t.transactions, t.offers)
+    return features.redemption_by_recency(recency, t.offers)

@@ -27,6 +27,7 @@ CASES = [
     (jobs.offer_features, features.OFFER_FEATURES_SQL),
     (jobs.offer_features_as_of_campaign, features.OFFER_FEATURES_AS_OF_CAMPAIGN_SQL),
     (jobs.customer_recency_features, features.CUSTOMER_RECENCY_SQL),
+    (jobs.redemption_by_recency, features.REDEMPTION_BY_RECENCY_SQL),
     (jobs.coupon_category_mix, coupons.COUPON_CATEGORY_MIX_SQL),
     (jobs.campaign_uplift_by_affinity, affinity.CAMPAIGN_UPLIFT_BY_AFFINITY_SQL),
 ]
