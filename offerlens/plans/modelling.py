@@ -128,12 +128,16 @@ class ModelData:
         return self.prepared().where(F.col("campaign_id") > SPLIT_CAMPAIGN)
 
     def training_set(self, name: str) -> DataFrame:
-        """The raw training split or a rebalanced copy of it, written once."""
+        """The raw training split or a rebalanced copy of it, written once and read back.
+
+        Every fit on a set then reads the same stored rows, and its lineage
+        stops at the written table.
+        """
         def build():
             base = self.train().select("row_key", LABEL, *PREDICTORS)
             if name == "raw":
-                return base
-            if name == "smote":
+                data = base
+            elif name == "smote":
                 data = sampling.smote(base, PREDICTORS, seed=SMOTE_SEED)
             elif name == "rose":
                 data = sampling.rose(base, PREDICTORS, seed=SMOTE_SEED)
