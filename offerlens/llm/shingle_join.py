@@ -26,8 +26,9 @@ BLOCK = 512
 ORDERS = 256
 KEYS = 100
 _random = np.random.default_rng(17)
-_FACTORS = _random.integers(0, 1 << 63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _random.integers(0, 1 << 31, ORDERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _CHOICES = np.stack([_random.permutation(ORDERS)[:24] for _ in range(KEYS)], axis=1)
+_WEIGHTS = _random.integers(0, 1 << 63, (24, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NO_ID = -(1 << 63)
 
 
@@ -63,12 +64,10 @@ def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     that a similar pair shares a given key with probability one in six.  With
     ``KEYS`` keys, about one similar pair in a million shares none.
     """
-    first = (shingles[None, :] * _FACTORS[:, None]).min(axis=1)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)  # halves are compared many at a time
+    first = (short[None, :] * _FACTORS[:, None]).min(axis=1).astype(np.uint64)
     k = max(1, round(math.log(1 / 6) / math.log(percent / 100))) if percent < 100 else 24
-    key = np.arange(KEYS, dtype=np.uint64)
-    for order in _CHOICES[:k]:
-        key = mixed(key * np.uint64(31) + first[order])
-    return key
+    return mixed((first[_CHOICES[:k]] * _WEIGHTS[:k]).sum(axis=0, dtype=np.uint64) + np.arange(KEYS, dtype=np.uint64))
 
 
 def candidate_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
