@@ -20,6 +20,8 @@ def _bucketed(df: DataFrame, column: str, n_buckets: int) -> DataFrame:
     edges = sorted(set(df.approxQuantile(column, probs, 1.0 / (4 * n_buckets)))) if probs else []
     splits = [float("-inf"), *[e for e in edges if e not in (float("-inf"), float("inf"))],
               float("inf")]
+    if len(splits) == 2:  # one bucket asked for, or no values: nothing to split
+        return df.withColumn("_bucket", F.lit(0.0))
     out = df.withColumn("_bucket_in", F.col(column).cast("double"))
     out = Bucketizer(splits=splits, inputCol="_bucket_in", outputCol="_bucket").transform(out)
     return out.drop("_bucket_in")

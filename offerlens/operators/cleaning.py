@@ -49,12 +49,14 @@ def _bucket_to_int(text_col: str, open_bucket: str, cap: int):
 def clean_demographics(demographics: DataFrame) -> DataFrame:
     """Cap open-ended buckets, fill missing child counts and impute marital status.
 
-    ``3+`` children becomes 3 and a missing child count 0; ``5+`` household
+    ``3+`` children becomes 3 and a missing child count 0, but a count that is
+    not a whole number stays unknown; ``5+`` household
     becomes 5.  A missing marital status is imputed from the number of adults
     (household size minus children): one adult gives ``Single``, two give
     ``Married``; otherwise it stays missing.
     """
-    children = F.coalesce(_bucket_to_int("no_of_children", "3+", 3), F.lit(0))
+    children = (F.when(F.col("no_of_children").isNull(), F.lit(0))
+                .otherwise(_bucket_to_int("no_of_children", "3+", 3)))
     family = _bucket_to_int("family_size", "5+", 5)
     cleaned = demographics.withColumns({"no_of_children": children, "family_size": family})
     adults = F.col("family_size") - F.col("no_of_children")
@@ -69,8 +71,8 @@ CLEAN_DEMOGRAPHICS_SQL = """
 WITH t AS (
   SELECT customer_id, age_range, marital_status, rented,
          CASE WHEN family_size = '5+' THEN 5 ELSE TRY_CAST(family_size AS INTEGER) END AS family_size,
-         COALESCE(CASE WHEN no_of_children = '3+' THEN 3
-                       ELSE TRY_CAST(no_of_children AS INTEGER) END, 0) AS no_of_children,
+         CASE WHEN no_of_children IS NULL THEN 0 WHEN no_of_children = '3+' THEN 3
+              ELSE TRY_CAST(no_of_children AS INTEGER) END AS no_of_children,
          income_bracket
   FROM demographics)
 SELECT customer_id, age_range,

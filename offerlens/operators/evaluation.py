@@ -105,16 +105,15 @@ def _score_counts(df: DataFrame, score: str, actual: str, positive: int,
 def roc_curve(df: DataFrame, score: str, actual: str, positive: int = 1) -> DataFrame:
     """One point per distinct score t: shares of each class scoring at least t.
 
-    Columns: threshold, tpr, fpr, n_at_score.  Empty when a class is absent.
+    Columns: threshold, tpr, fpr, n_at_score.  The share of a class without
+    rows is null.
     """
     counts = _score_counts(df, score, actual, positive)
     n_pos, n_neg = counts.agg(F.sum("pos"), F.sum("neg")).first()
     cum = running_totals(counts, "s", ["pos", "neg"], descending=True)
-    if not n_pos or not n_neg:
-        cum = cum.limit(0)
     return cum.select(F.col("s").alias("threshold"),
-                      (F.col("cum_pos") / F.lit(float(n_pos or 1))).alias("tpr"),
-                      (F.col("cum_neg") / F.lit(float(n_neg or 1))).alias("fpr"),
+                      (F.col("cum_pos") / F.lit(float(n_pos) if n_pos else None).cast("double")).alias("tpr"),
+                      (F.col("cum_neg") / F.lit(float(n_neg) if n_neg else None).cast("double")).alias("fpr"),
                       (F.col("pos") + F.col("neg")).alias("n_at_score"))
 
 

@@ -222,7 +222,8 @@ def random_forest(predictors: list[str], features_per_split: int, n_trees: int =
     return Pipeline(stages=[_assembler(predictors), RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, numTrees=n_trees, maxDepth=max_depth,
         minInstancesPerNode=1, featureSubsetStrategy=str(features_per_split),
-        impurity="gini", maxBins=32, bootstrap=True, seed=seed, subsamplingRate=1.0)])
+        impurity="gini", maxBins=32, bootstrap=True, seed=seed, subsamplingRate=1.0,
+        cacheNodeIds=True)])
 
 
 def boosted_trees(predictors: list[str], rounds: int = 50, depth: int = 3,

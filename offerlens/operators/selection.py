@@ -58,8 +58,10 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__n")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__miss") for c in columns]
     aggs += [F.stddev_pop(F.col(c).cast("double")).alias(f"{c}__sd") for c in columns]
-    aggs += [F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}")
-             for a, b in pairs]
+    # A constant column has no correlation, and dividing by its deviation must not fail.
+    aggs += [F.try_divide(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")),
+                          F.stddev_pop(F.col(a).cast("double")) * F.stddev_pop(F.col(b).cast("double"))
+                          ).alias(f"{a}__{b}") for a, b in pairs]
     one = df.agg(*aggs)
 
     def ok(c):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import affinity, cleaning, coupons, profiling, purchases, reports
 from offerlens.plans import features
-from offerlens.session import workspace
+from offerlens.session import data_tag, workspace
 from offerlens.sources import load
 from offerlens.sources.tables import RAW_TABLES, Tables
 
@@ -128,7 +128,7 @@ def offer_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     A rerun replaces the whole table.  ``out_dir`` defaults to a folder under
     the session's shared output folder.
     """
-    path = out_dir or workspace(spark, "offer_features")
+    path = out_dir or workspace(spark, "offer_features", data_tag(data_dir))
     features.write_features(offer_features_lazy(spark, data_dir), path)
     return features.read_features(spark, path)
 
@@ -291,7 +291,7 @@ def feature_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the six raw tables, quarantine unusable lines and write both; summary per table."""
-    return load.load_raw_tables(spark, data_dir, out_dir or workspace(spark, "typed"))
+    return load.load_raw_tables(spark, data_dir, out_dir or workspace(spark, "typed", data_tag(data_dir)))
 
 
 def coupon_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from offerlens.operators.cleaning import SPLIT_CAMPAIGN
 from offerlens.operators.transforms import BoxCoxScaler, BoxCoxScalerModel, choose_lambdas
 from offerlens.plans import features, jobs
 from offerlens.session import workspace
+from offerlens.sources.tables import read_table
 
 LABEL = models.LABEL
 # Skewed columns that get a Box-Cox power, centring and scaling.
@@ -402,14 +403,18 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_test_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score test offers with the saved smote logistic model, loaded from storage."""
+    """Score all test offers with the saved smote logistic model, loaded from storage.
+
+    An offer with a missing predictor has a null probability and prediction.
+    """
     data = ModelData.of(spark, data_dir)
     path = _model_path(data, "smote", "logistic")
     fitted_model(data, "smote", "logistic")
     loaded = PipelineModel.load(path)
-    out = models.scored(loaded, data.test())
-    return out.select("id", F.col("score").alias("probability"),
-                      F.col("predicted").cast("int").alias("predicted"))
+    scores = models.scored(loaded, data.test()).select(
+        "id", F.col("score").alias("probability"), F.col("predicted").cast("int").alias("predicted"))
+    offers = read_table(spark, data_dir, "offers").where(F.col("campaign_id") > SPLIT_CAMPAIGN)
+    return offers.select("id").join(scores, "id", "left")
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -648,10 +653,10 @@ ROC_CURVE_BASELINE_SQL = _F + """
         FROM f WHERE campaign_id > 14 AND redeemed_n_items IS NOT NULL),
 n AS (SELECT count(*) FILTER (WHERE y = 1) AS p, count(*) FILTER (WHERE y <> 1) AS q FROM t)
 SELECT d.s AS threshold,
-       (SELECT count(*) FROM t WHERE t.s >= d.s AND t.y = 1) / n.p AS tpr,
-       (SELECT count(*) FROM t WHERE t.s >= d.s AND t.y <> 1) / n.q AS fpr,
+       (SELECT count(*) FROM t WHERE t.s >= d.s AND t.y = 1) / NULLIF(n.p, 0) AS tpr,
+       (SELECT count(*) FROM t WHERE t.s >= d.s AND t.y <> 1) / NULLIF(n.q, 0) AS fpr,
        (SELECT count(*) FROM t WHERE t.s = d.s) AS n_at_score
-FROM (SELECT DISTINCT s FROM t) d, n WHERE n.p > 0 AND n.q > 0
+FROM (SELECT DISTINCT s FROM t) d, n
 """
 
 ROC_AUC_BASELINE_SQL = _F + """

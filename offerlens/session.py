@@ -10,6 +10,7 @@ either, the table warehouse is used.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -64,6 +65,11 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def data_tag(data_dir: str) -> str:
+    """A short name for a data folder, so that outputs from two folders never share files."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path under the shared output folder.
 
