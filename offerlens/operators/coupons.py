@@ -91,20 +91,25 @@ def coupon_covered_sales(coupon_items: DataFrame, transactions: DataFrame) -> Da
     Lines are first rolled up per (item, customer), which also collapses an
     item on a large share of all lines, before they meet the coupon mapping;
     a coupon then sums its items' roll-ups.  Distinct buyers are counted on
-    the (coupon, customer) pairs.
+    the (coupon, customer) pairs.  The large join is an inner one, so that
+    adaptive execution can split an item with very many buyers; coupons that
+    sold nothing come back afterwards.
     """
     covers = coupon_items.select("coupon_id", "item_id").distinct()
     per_item_buyer = transactions.groupBy("item_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("selling_price").alias("revenue"),
         F.count_if(is_coupon_line()).alias("n_coupon_lines"))
-    joined = covers.join(per_item_buyer, "item_id", "left")
-    sales = joined.groupBy("coupon_id").agg(
-        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.count_distinct("customer_id").alias("n_buyers"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
-        F.coalesce(F.sum("n_coupon_lines"), F.lit(0)).cast("long").alias("n_coupon_lines"))
-    return sales
+    sales = per_item_buyer.join(covers, "item_id").groupBy(F.col("coupon_id").alias("sold_coupon")).agg(
+        F.sum("n_lines").alias("n_lines"), F.count_distinct("customer_id").alias("n_buyers"),
+        F.sum("revenue").alias("revenue"), F.sum("n_coupon_lines").alias("n_coupon_lines"))
+    listed = coupon_items.select("coupon_id").distinct()
+    return listed.join(sales, F.col("coupon_id").eqNullSafe(F.col("sold_coupon")), "left").select(
+        "coupon_id",
+        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce("n_buyers", F.lit(0)).cast("long").alias("n_buyers"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.coalesce("n_coupon_lines", F.lit(0)).cast("long").alias("n_coupon_lines"))
 
 
 COUPON_COVERED_SALES_SQL = """

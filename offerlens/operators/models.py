@@ -41,12 +41,18 @@ def _assembler(predictors: list[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=predictors, outputCol=out, handleInvalid="error")
 
 
-def scored(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Apply a fitted model: adds ``score`` and ``predicted`` to the input columns."""
+def scored(model: PipelineModel, df: DataFrame, by_margin: bool = False) -> DataFrame:
+    """Apply a fitted model: adds ``score`` and ``predicted`` to the input columns.
+
+    ``by_margin`` predicts by the sign of an SVM's margin instead of its calibrated score.
+    """
     out = model.transform(df)
     prob_col = "calibrated" if "calibrated" in out.columns else "probability"
     # The second element of the probability vector is P(label = 1).
     score = vector_to_array(F.col(prob_col))[1]
+    if by_margin:
+        margin = vector_to_array(F.col("svm_raw"))[1]
+        return out.select(*df.columns, score.alias("score"), (margin >= 0).cast("int").alias("predicted"))
     return (out.select(*df.columns, score.alias("score"))
             .withColumn("predicted", at_least("score")))
 

@@ -13,7 +13,7 @@ from offerlens.operators import affinity, cleaning, coupons, profiling, purchase
 from offerlens.plans import features
 from offerlens.session import data_tag, workspace
 from offerlens.sources import load
-from offerlens.sources.tables import RAW_TABLES, Tables
+from offerlens.sources.tables import RAW_TABLES, Tables, read_stored_table
 
 # The numeric purchase-line columns that the summaries describe.
 TRANSACTION_MEASURES = ["quantity", "selling_price", "other_discount", "coupon_discount"]
@@ -147,8 +147,8 @@ def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and column list with types for each raw table."""
-    return profiling.table_overview(_raw(spark, data_dir))
+    """Row count and column list with types for each raw table, as stored."""
+    return profiling.table_overview({name: read_stored_table(spark, data_dir, name) for name in RAW_TABLES})
 
 
 def missing_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,20 @@
 The feature table is written once per data folder and read back, and the
 rebalanced training sets are written too, so every fit and every report of a
 session reads the same stored rows instead of recomputing the feature joins.
+Fitted models and the AUC of each tuning fit are stored under a key of their
+training rows and settings: a later application loads them instead of fitting
+again, and a tuning run that was stopped goes on where it ended.
 Training offers are those of campaigns below 14, test offers those above it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import threading
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +29,8 @@ from offerlens.plans import features, jobs
 from offerlens.session import workspace
 from offerlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LABEL = models.LABEL
 # Skewed columns that get a Box-Cox power, centring and scaling.
 BOX_COX_COLUMNS = ["coupon_n_items", "coupon_n_brands", "coupon_n_categories",
@@ -50,6 +58,9 @@ FOREST_TREES = 500
 BOOSTED_GRID = ((30, 2, 0.3, 0.8, "all"), (30, 3, 0.1, 0.8, "0.8"),
                 (60, 3, 0.1, 1.0, "all"), (60, 4, 0.05, 0.7, "0.6"))
 
+# Part of the key of stored fits: raise it when a change to the fitting code alters its models.
+FIT_VERSION = 1
+
 
 def forest_candidates(n_predictors: int = len(PREDICTORS), n: int = 9) -> list[int]:
     """Features tried per split: n values spread evenly from 2 to p, rounded down, deduplicated."""
@@ -154,18 +165,65 @@ class ModelData:
         return self.once(f"folds:{name}", lambda: models.fold_column(
             self.training_set(name), FOLDS, CV_SEED).cache())
 
+    def store(self, name: str) -> "FitStore":
+        """Stored fits of a training set."""
+        def build():
+            # Equal rows give an equal key in any application; last digits of doubles may differ.
+            values = [F.round(F.col(c), 6) for c in PREDICTORS]
+            rows = self.folds(name).agg(
+                F.count(F.lit(1)), F.bit_xor(F.xxhash64("row_key", "fold", LABEL, *values))).first()
+            settings = (FIT_VERSION, tuple(rows), PREDICTORS, FOREST_TREES, SVM_COSTS, TREE_DEPTHS,
+                        BOOSTED_GRID, FOLDS, CV_SEED)
+            key = hashlib.sha1(repr(settings).encode()).hexdigest()[:16]
+            return FitStore(self.spark, workspace(self.spark, "fits", key))
+        return self.once(f"store:{name}", build)
+
+
+class FitStore:
+    """Fitted models and tuning results of one training set, shared by applications.
+
+    Every entry is a folder of its own, listed only once it is complete, so
+    concurrent or stopped applications cannot leave a broken entry.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _add(self, kind: str, row: tuple, schema: str) -> None:
+        self.spark.createDataFrame([row], schema).coalesce(1).write.parquet(
+            f"{self.root}/{kind}/{uuid.uuid4().hex}")
+
+    def _all(self, kind: str, schema: str) -> list:
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/*").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    def save_model(self, name: str, model: PipelineModel) -> str:
+        path = f"{self.root}/models/{name}-{uuid.uuid4().hex}"
+        model.write().save(path)
+        self._add("saved", (name, path), "name string, path string")
+        return path
 
-def _model_path(data: ModelData, training_set: str, model: str) -> str:
-    return data.path("models", training_set, model)
+    def model_path(self, name: str) -> str | None:
+        """Where a complete model of this name is stored, if one is."""
+        return min((r.path for r in self._all("saved", "name string, path string") if r.name == name),
+                   default=None)
 
+    def add_auc(self, tuning: str, candidate: str, fold: int, auc: float | None) -> None:
+        self._add(f"auc-{tuning}", (candidate, fold, auc), "candidate string, fold int, auc double")
 
-def _save(model: PipelineModel, path: str) -> PipelineModel:
-    model.write().overwrite().save(path)
-    return model
+    def aucs(self, tuning: str) -> dict[tuple[str, int], float | None]:
+        """AUC by candidate setting and fold, of the fits that are done."""
+        return {(r.candidate, r.fold): r.auc
+                for r in self._all(f"auc-{tuning}", "candidate string, fold int, auc double")}
 
 
 def fit_run(data: ModelData, training_set: str, model: str) -> PipelineModel:
-    """Fit (tuning where the model has settings) and save one model of the leaderboard."""
+    """Fit one model of the leaderboard, tuning it first where it has settings."""
     train = data.training_set(training_set)
     if model == "logistic":
         fitted = models.logistic(PREDICTORS).fit(train)
@@ -175,7 +233,7 @@ def fit_run(data: ModelData, training_set: str, model: str) -> PipelineModel:
         feature_map = models.rbf_feature_map(train, PREDICTORS)
         mapped = feature_map.transform(data.folds(training_set)).persist()
         n_fit = int(mapped.count() * (FOLDS - 1) / FOLDS)
-        rows = _cv_table(data, training_set, list(SVM_COSTS),
+        rows = _cv_table(data, training_set, "rbf_svm", list(SVM_COSTS),
                          lambda d, c: models.svm_head(c, n_fit).fit(d), folds=mapped)
         mapped.unpersist()
         best = [r[0] for r in rows if r[-1]][0]
@@ -194,54 +252,63 @@ def fit_run(data: ModelData, training_set: str, model: str) -> PipelineModel:
                                       best.row_sample, best.col_sample).fit(train)
     else:
         raise ValueError(model)
-    return _save(fitted, _model_path(data, training_set, model))
+    return fitted
 
 
 def fitted_model(data: ModelData, training_set: str, model: str) -> PipelineModel:
-    """A run's fitted model, fitting and saving it on first use in the session."""
-    return data.once(f"model:{training_set}:{model}",
-                      lambda: fit_run(data, training_set, model))
+    """A run's model, loaded from its saved form; it is fitted and saved if there is none yet."""
+    def build():
+        store = data.store(training_set)
+        path = store.model_path(model) or store.save_model(model, fit_run(data, training_set, model))
+        return PipelineModel.load(path)
+    return data.once(f"model:{training_set}:{model}", build)
 
 
 def test_scores(data: ModelData, training_set: str, model: str) -> DataFrame:
-    """Every complete test offer scored by a run's model: id, score, predicted."""
+    """Every complete test offer scored by a run's model: id, score, predicted.
+
+    The linear SVM predicts by the sign of its own margin, the others by a score of at least 0.5.
+    """
     fitted = fitted_model(data, training_set, model)
-    return models.scored(fitted, data.test()).select("id", "score", "predicted", LABEL)
+    return models.scored(fitted, data.test(), by_margin=model == "linear_svm").select(
+        "id", "score", "predicted", LABEL)
 
 
-def cv_mean_auc(data: ModelData, training_set: str, candidates: list, fit,
+def cv_mean_auc(data: ModelData, training_set: str, tuning: str, candidates: list, fit,
                 folds: DataFrame | None = None) -> list[float]:
     """Mean held-out AUC over the folds for each candidate setting.
 
     Every (candidate, fold) fit is an independent Spark job; they are
     submitted together from a pool of driver threads so that small fits
-    overlap on the executors.  ``folds`` defaults to the training set's folds.
+    overlap on the executors.  Each result is stored under the name ``tuning``
+    as soon as it is known, and fits that have one are not repeated.
+    ``folds`` defaults to the training set's folds.
     """
     folds = data.folds(training_set) if folds is None else folds
+    store = data.store(training_set)
+    aucs = store.aucs(tuning)
 
-    def one(i, c, k):
+    def one(c, k):
         def run():
             model = fit(folds.where(F.col("fold") != k), c)
-            held = models.scored(model, folds.where(F.col("fold") == k))
-            return held.select(F.lit(i).alias("candidate"), "fold", "score", LABEL)
+            held = models.scored(model, folds.where(F.col("fold") == k)).select("score", LABEL).cache()
+            auc = evaluation.roc_auc(held, "score", LABEL).first().auc
+            held.unpersist()
+            store.add_auc(tuning, repr(c), k, auc)
+            aucs[repr(c), k] = auc
         return run
 
-    tasks = [one(i, c, k) for i, c in enumerate(candidates) for k in range(1, FOLDS + 1)]
-    parts = models.run_parallel(tasks, threads=CV_THREADS)
-    held = parts[0]
-    for p in parts[1:]:
-        held = held.unionByName(p)
-    aucs = {(r.candidate, r.fold): r.auc for r in evaluation.roc_auc(
-        held, "score", LABEL, group_cols=["candidate", "fold"]).collect()}
+    models.run_parallel([one(c, k) for c in candidates for k in range(1, FOLDS + 1)
+                         if (repr(c), k) not in aucs], threads=CV_THREADS)
     nan = float("nan")
-    return [sum(nan if aucs.get((i, k)) is None else aucs[(i, k)]
-                for k in range(1, FOLDS + 1)) / FOLDS for i in range(len(candidates))]
+    return [sum(nan if aucs[repr(c), k] is None else aucs[repr(c), k]
+                for k in range(1, FOLDS + 1)) / FOLDS for c in candidates]
 
 
-def _cv_table(data: ModelData, training_set: str, candidates, fit, extra=None,
+def _cv_table(data: ModelData, training_set: str, tuning: str, candidates, fit, extra=None,
               folds: DataFrame | None = None) -> list[tuple]:
     """Rows of (candidate..., mean fold AUC, chosen); the best is chosen, ties to the first."""
-    aucs = cv_mean_auc(data, training_set, list(candidates), fit, folds)
+    aucs = cv_mean_auc(data, training_set, tuning, list(candidates), fit, folds)
     best = max(range(len(candidates)), key=lambda i: (aucs[i], -i))
     return [(*(extra(c) if extra else (c,)), float(a), i == best)
             for i, (c, a) in enumerate(zip(candidates, aucs))]
@@ -251,7 +318,7 @@ def forest_table(data: ModelData, training_set: str = "smote") -> DataFrame:
     """Mean 5-fold AUC of a 500-tree forest per number of features tried per split."""
     def build():
         cands = forest_candidates()
-        rows = _cv_table(data, training_set, cands, lambda d, k: models.random_forest(
+        rows = _cv_table(data, training_set, "random_forest", cands, lambda d, k: models.random_forest(
             PREDICTORS, k, n_trees=FOREST_TREES).fit(d))
         return data.spark.createDataFrame(
             rows, "features_per_split int, mean_auc double, chosen boolean")
@@ -261,7 +328,7 @@ def forest_table(data: ModelData, training_set: str = "smote") -> DataFrame:
 def boosted_table(data: ModelData, training_set: str = "rose") -> DataFrame:
     """Mean 5-fold AUC of each boosted-tree setting."""
     def build():
-        rows = _cv_table(data, training_set, list(BOOSTED_GRID),
+        rows = _cv_table(data, training_set, "boosted_trees", list(BOOSTED_GRID),
                          lambda d, g: models.boosted_trees(PREDICTORS, *g).fit(d),
                          extra=lambda g: g)
         return data.spark.createDataFrame(
@@ -388,6 +455,7 @@ def _run_metrics(data: ModelData, training_set: str, model: str) -> tuple:
         return (training_set, model, int(n_test), auc.auc, conf.sensitivity,
                 conf.specificity, conf.balanced_accuracy)
     except Exception:  # a failed run is reported with null metrics
+        log.exception("the %s run on the %s training set failed", model, training_set)
         return (training_set, model, None, None, None, None, None)
 
 
@@ -403,18 +471,20 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_test_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all test offers with the saved smote logistic model, loaded from storage.
+    """Score all test offers with the saved smote logistic model and write the scores by offer id.
 
     An offer with a missing predictor has a null probability and prediction.
     """
     data = ModelData.of(spark, data_dir)
-    path = _model_path(data, "smote", "logistic")
-    fitted_model(data, "smote", "logistic")
-    loaded = PipelineModel.load(path)
-    scores = models.scored(loaded, data.test()).select(
-        "id", F.col("score").alias("probability"), F.col("predicted").cast("int").alias("predicted"))
-    offers = read_table(spark, data_dir, "offers").where(F.col("campaign_id") > SPLIT_CAMPAIGN)
-    return offers.select("id").join(scores, "id", "left")
+
+    def build():
+        scores = models.scored(fitted_model(data, "smote", "logistic"), data.test()).select(
+            "id", F.col("score").alias("probability"), F.col("predicted").cast("int").alias("predicted"))
+        offers = read_table(spark, data_dir, "offers").where(F.col("campaign_id") > SPLIT_CAMPAIGN)
+        path = data.path("test_scores")
+        offers.select("id").join(scores, "id", "left").write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return data.once("test_scores", build)
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

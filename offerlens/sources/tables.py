@@ -53,6 +53,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table with the columns and types it is stored with."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw table from CSV with a header, where only the empty field is missing.
 

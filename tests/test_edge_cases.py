@@ -5,7 +5,10 @@ import shutil
 from offerlens.functions.ordered import running_totals
 from offerlens.operators.cleaning import clean_demographics
 from offerlens.operators.evaluation import roc_auc, roc_curve
+from offerlens.operators.coupons import coupon_covered_sales
+from offerlens.operators.profiling import table_overview
 from offerlens.operators.selection import correlation_matrix
+from offerlens.sources.tables import RAW_TABLES, read_csv_table, read_stored_table, write_csv_table
 from offerlens.streaming import jobs as streams
 
 
@@ -45,3 +48,32 @@ def test_streams_read_folder_tables_by_uri_and_keep_data_folders_apart(spark, sf
     whole = streams.stream_load_transactions(spark, sf0001).count()
     part = streams.stream_load_transactions(spark, f"file://{tmp_path}/data").count()
     assert 0 < part <= 500 < whole
+
+
+def test_overview_reports_the_stored_columns(spark, tmp_path):
+    spark.createDataFrame([(1, "x", 2.5)], "campaign_id int, extra string, score double").write.parquet(
+        str(tmp_path / "campaigns.parquet"))
+    stored = read_stored_table(spark, str(tmp_path), "campaigns")
+    got = {r["column_name"]: (r["position"], r["data_type"], r["row_count"])
+           for r in table_overview({"campaigns": stored}).collect()}
+    assert got == {"campaign_id": (1, "int", 1), "extra": (2, "string", 1), "score": (3, "double", 1)}
+
+
+def test_sales_of_a_coupon_without_lines(spark):
+    covers = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 12)], "coupon_id long, item_id long")
+    lines = spark.createDataFrame(
+        [(10, 5, 2, 0), (10, 5, 2, -1), (11, 6, 3, 0), (13, 6, 9, 0)],
+        "item_id long, customer_id long, selling_price int, coupon_discount int").selectExpr(
+        "item_id", "customer_id", "cast(selling_price as decimal(18,2)) selling_price",
+        "cast(coupon_discount as decimal(18,2)) coupon_discount")
+    got = {r["coupon_id"]: (r["n_lines"], r["n_buyers"], int(r["revenue"]), r["n_coupon_lines"])
+           for r in coupon_covered_sales(covers, lines).collect()}
+    assert got == {1: (3, 2, 7, 1), 2: (0, 0, 0, 0)}
+
+
+def test_tables_survive_csv(spark, sf0001, tmp_path):
+    assert "coupon_items" in RAW_TABLES
+    table = read_stored_table(spark, sf0001, "coupon_items")
+    write_csv_table(table, str(tmp_path / "coupon_items"))
+    again = read_csv_table(spark, str(tmp_path / "coupon_items"), "coupon_items")
+    assert again.count() == table.count() and again.exceptAll(table).count() == 0
