@@ -20,7 +20,10 @@ import pyarrow.compute as pc
 _WIDE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]"
 _ODD = f"^$|^{_WIDE}|{_WIDE}$"
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Inside a unit no token spans the end of a word before punctuation, or a single line break before a word.
+_INNER_END = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?*)\n])|(?<=\S\n)(?=[^\W\d_])")
 MAX_KNOWN = 400_000
+MARK = "\x01"
 
 
 def text_units(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -54,7 +57,7 @@ def text_units(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndar
 
 
 class UnitEncoder:
-    """Token ids of units, remembered up to ``MAX_KNOWN`` units per process."""
+    """Token ids of units, remembered for up to ``MAX_KNOWN`` of their parts per process."""
 
     _shared: ClassVar[dict[str, UnitEncoder]] = {}
 
@@ -65,7 +68,8 @@ class UnitEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, np.ndarray] = {}
+        self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, tokenizer_file: str) -> UnitEncoder:
@@ -76,15 +80,37 @@ class UnitEncoder:
 
     def encode(self, units: list[str]) -> list[bytes]:
         """Ids of each unit as little-endian 32-bit integers."""
-        missing = [u for u in units if u not in self.known]
-        if len(self.known) + len(missing) > MAX_KNOWN:
+        new = [u for u in units if u not in self.known]
+        split = {u: _INNER_END.split(u) for u in new if not u[1:].isalpha()}
+        missing = {u for u in new if u not in split} | {p for s in split.values() for p in s if p not in self.known}
+        if self.known and len(self.known) + len(missing) > MAX_KNOWN:
             self.known.clear()
-            missing = units
-        for at in range(0, len(missing), 4096):
-            some = missing[at:at + 4096]
-            for unit, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[unit] = np.array(found.ids, "<u4").tobytes()
-        return [self.known[u] for u in units]
+            return self.encode(units)
+        joinable = [p for p in missing if p[:1] == " " and MARK not in p and not p[1:2].isspace() and not p[-1].isspace()]
+        for at in range(0, len(joinable), 1024):
+            self._encode_joined(joinable[at:at + 1024])
+        rest = [p for p in missing if p not in self.known]
+        for at in range(0, len(rest), 4096):
+            some = rest[at:at + 4096]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join([self.known[p] for p in split[u]]) if u in split else self.known[u] for u in units]
+
+    def _encode_joined(self, parts: list[str]) -> None:
+        """Remember the ids of parts that begin with a space, from one text of all of them.
+
+        A mark between spaces follows each part.  Its own ids show where the part ends.
+        """
+        joined = f" {MARK}".join(parts) + f" {MARK}"
+        (found,) = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        to = np.flatnonzero(ids == self.mark[-1]) + 1
+        if len(to) != len(parts):
+            return  # the mark is no token of its own here, so each part is encoded by itself
+        raw = ids.tobytes()
+        begin = np.concatenate(([0], to[:-1])) * 4
+        end = (to - len(self.mark)) * 4
+        self.known.update((p, raw[a:b]) for p, a, b in zip(parts, begin.tolist(), end.tolist()))
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, ``end_id`` after each, and where each text begins."""

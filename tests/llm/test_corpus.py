@@ -2,15 +2,17 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from brute import prose, roots, words
 
 from offerlens.llm import (language, mixing, packing, passages, quality, shingle_join, token_counts, url_filter,
-                           vector_dedup)
+                           tokenizing, vector_dedup)
 
 ODD = [None, "", " \t\n", "one", "two  spaces here \x1c x", "a b", "a b", "<|endoftext|> x <|endoftext|>",
        "É è\n\n\nß 東京  end ", "x" * 5000]
@@ -48,6 +50,18 @@ def test_token_counts_equal_the_librarys(docs, rows):
     assert Counter(map(tuple, token_counts.count_tokens(docs, path).collect())) == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_odd_texts_equal_the_librarys(name):
+    path, tokenizer = _tokenizer(name)
+    pick = random.Random(3)
+    some = ["a", "B", "ss", "ll", "ü", "e\u0301", "\u0301", "½", "1", " ", " ", " ", "\n", "\u00a0", "'s", "*", ".", ",",
+            "_", ")", "<|endoftext|>", "\x01", " \x01 "]
+    texts = [*ODD, *("".join(pick.choice(some) for _ in range(30)) for _ in range(2000))]
+    ids, first = tokenizing.UnitEncoder(path).ids(pa.array(texts, pa.string()), 1)
+    for text, at, to in zip(texts, first[:-1], first[1:]):
+        assert ids[at:to].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], repr(text)
+
+
 def test_quality_measures(docs, rows):
     def measures(text):
         found, places, covered = words(text), defaultdict(list), set()
@@ -141,9 +155,9 @@ def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
 
 
 def test_vectors(spark):
-    random = np.random.default_rng(1)
-    centre = random.standard_normal((4, 16))
-    vectors = [(centre[i % 4] + random.standard_normal(16) * s).tolist() for i, s in enumerate([0.02, 0.1, 0.25] * 20)]
+    draw = np.random.default_rng(1)
+    centre = draw.standard_normal((4, 16))
+    vectors = [(centre[i % 4] + draw.standard_normal(16) * s).tolist() for i, s in enumerate([0.02, 0.1, 0.25] * 20)]
     vectors += [vectors[0], [0.0] * 16, [float("nan")] * 16, [None] * 16, [], None]
     table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
     good = np.array([v if i < 61 else [0.0] * 16 for i, v in enumerate(vectors)], np.float32).astype(float)
@@ -157,8 +171,8 @@ def test_vectors(spark):
 
 
 def test_estimated_cosines_are_within_their_bounds():
-    random = np.random.default_rng(2)
-    units = random.standard_normal((400, 64))
+    draw = np.random.default_rng(2)
+    units = draw.standard_normal((400, 64))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     likely, bound = vector_dedup.estimated_cosines(*vector_dedup.binary_codes(units))
     off = likely - units @ units.T
