@@ -145,6 +145,34 @@ def test_similar_documents(docs, rows, size, percent):
     assert Counter(map(tuple, got)) == expected
 
 
+def test_pairs_just_similar_enough_are_linked(spark):
+    """The pair has 18 of 20 shingles in common; random samples of its shingles easily miss that."""
+    text = prose(14877, 21)
+    docs = spark.createDataFrame([(1, text), (2, text.rsplit(" ", 1)[0] + " changed")], "doc_id long, text string")
+    assert {r["component_id"] for r in shingle_join.join_similar(docs, 3, 90).collect()} == {1}
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80, 90, 95])
+@pytest.mark.parametrize("rare", [0, 8, 1000])
+def test_all_similar_sets_share_a_key(monkeypatch, percent, rare):
+    monkeypatch.setattr(shingle_join, "RARE", rare)
+    draw = np.random.default_rng(percent)
+    sets = []
+    for n in [1, 2, 5, 9, 10, 19, 40, 63, 64, 130, 300, 700] * 3:
+        base = draw.integers(0, 1 << 40, n, dtype=np.uint64)
+        for _ in range(6):
+            lacking = draw.permutation(n)[:round(n * (100 - percent) / 100 * draw.random())]
+            sets.append(np.unique(np.append(np.delete(base, lacking), draw.integers(0, 1 << 40, draw.integers(0, 2 + n // 50), dtype=np.uint64))))
+    size = np.array([len(s) for s in sets])
+    token, which, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[which] > 1
+    owner = np.repeat(np.arange(len(sets)), size)[shared]
+    key, of = shingle_join.index_keys(owner, token[which][shared], count[which][shared], size, percent)
+    keys = [set(key[of == i].tolist()) for i in range(len(sets))]
+    pairs = list(zip(*shingle_join.similar_pairs(sets, percent)))
+    assert len(pairs) > 50 and all(keys[a] & keys[b] for a, b in pairs if not np.array_equal(sets[a], sets[b]))
+
+
 def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK", 8)
     base = prose(9, 300).split()
