@@ -7,6 +7,10 @@ matched by the digest of that form.
 
 from __future__ import annotations
 
+import re
+from itertools import product
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,49 @@ KNOWN = (
     ("GPL-3.0 notice", "This work is licensed under the GNU General Public License, version 3."),
 )
 
+# One file for each licence or longer notice, named by it.
+TEXTS = Path(__file__).parent / "license_texts"
+# Headings that stand above a text that has none of its own.
+HEADINGS = {"MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+            "ISC": ("ISC License", "The ISC License"),
+            "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"),
+            "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License")}
+# What one-line notices call each licence.
+_GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+SPOKEN = {
+    "MIT": ("MIT License", "MIT"), "ISC": ("ISC License",), "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"), "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"), "CC0-1.0": ("CC0 1.0", "CC0"),
+    **{f"{short}-{v}": (f"GNU {_GNU[short]}, version {v[0] if v[2:] == '0' else v}", f"GNU {_GNU[short]} v{v}", f"{short}v{v[0] if v[2:] == '0' else v}")
+       for short, v in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))},
+    **{f"CC-{kind}-{v}": (f"CC {kind} {v}", f"CC-{kind}-{v}", f"Creative Commons {name} {v} {place} License")
+       for (kind, name), (v, place) in product(
+           {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items(), (("3.0", "Unported"), ("4.0", "International")))},
+    **{f"CC-{kind}": (f"CC {kind}",) for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
+}
+OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under",
+            "This project is licensed under", "This software is licensed under")
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """Names and texts of common licences and notices, each in the forms it is usually copied in."""
+    texts = [*KNOWN, *((file.stem, file.read_text("utf-8")) for file in sorted(TEXTS.glob("*.txt")))]
+    known = {(f"{name} notice", f"{opening} {the}{spoken}.") for name, names in SPOKEN.items()
+             for spoken, opening, the in product(names, OPENINGS, ("", "the ", "a "))}
+    known |= {(f"{name} notice", f"SPDX-License-Identifier: {name}{end}") for name in SPOKEN
+              for end in (("", "-only", "-or-later") if "GPL" in name else ("",))}
+    for name, text in texts:
+        # With and without the advice on how to apply the licence, and the numbers of the conditions.
+        forms = {text, re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0], text.split("END OF TERMS AND CONDITIONS")[0]}
+        if name.startswith("BSD"):
+            forms |= {re.sub(r"(?m)^\s*[0-9]\. ", "\n", form) for form in forms}
+        forms |= {f"{heading}\n\n{form}" for heading in HEADINGS.get(name, ()) for form in forms}
+        forms |= {form.replace("https://", "http://") for form in forms} | {re.sub("https?://", "https://", form) for form in forms}
+        known |= {(name, form) for form in forms}
+    return sorted(known)
+
 
 def license_digest(text: Column) -> Column:
     """Digest of a text's canonical form; null if nothing is left of it."""
@@ -58,4 +105,4 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licence that each document's whole text is, if any."""
-    return scan_licenses(table(spark, data_dir, "documents"), spark.createDataFrame(KNOWN, "license string, text string"))
+    return scan_licenses(table(spark, data_dir, "documents"), spark.createDataFrame(known_licenses(), "license string, text string"))

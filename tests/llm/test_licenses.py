@@ -12,3 +12,18 @@ def test_whole_texts_match_in_any_guise(spark):
     got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(docs, known).collect()}
     assert got == {0: "ISC", 1: "MIT notice", 2: None, 3: None, 4: None, 5: None}
     assert licenses.scan_licenses(docs.limit(0), known).count() == 0
+
+
+def test_common_licenses_and_notices_are_known(spark, tmp_path):
+    whole = {p.stem: p.read_text("utf-8") for p in licenses.TEXTS.glob("*.txt")}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0",
+            "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0"} <= set(whole)
+    texts = [*whole.items(), ("MIT", "MIT License\n\nCopyright (c) 2021 A. Person\n\n" + whole["MIT"]),
+             ("BSD-3-Clause", "Copyright 2021 A. Person. All rights reserved.\n" + whole["BSD-3-Clause"].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+             ("GPL-3.0", whole["GPL-3.0"].split("How to Apply These Terms")[0]),
+             ("CC-BY-NC-4.0 notice", "Licensed under CC BY-NC 4.0."), ("CC-BY-NC notice", "Licensed under CC BY-NC"),
+             ("AGPL-3.0 notice", "Released under the GNU Affero General Public License, version 3."),
+             (None, whole["MIT"] + " Except on Sundays.")]
+    spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r["license"] for r in licenses.document_licenses(spark, str(tmp_path)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(texts)}
