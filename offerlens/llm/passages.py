@@ -142,8 +142,9 @@ def repeated_windows(packed: DataFrame, phrases: DataFrame, window: int, phrase:
             return _FOUND.empty_table()
         automaton.make_automaton()
         texts = _unpacked(packed)
-        _, keep = np.unique(texts["row_key"].to_numpy(), return_index=True)  # equal rows share their fate
-        keep = keep[texts["copied"].to_numpy()[keep] < 0]
+        # Equal rows share their fate, but only some may be marked as copies.
+        open_rows = np.flatnonzero(texts["copied"].to_numpy() < 0)
+        keep = open_rows[np.unique(texts["row_key"].to_numpy()[open_rows], return_index=True)[1]]
         parts = []
         for batch in text_chunks(iter(texts.select(["text", "row_key", "place"]).take(pa.array(keep)).combine_chunks().to_batches())):
             chosen, high, row, start, at = _occurrences(batch, automaton, window, phrase)

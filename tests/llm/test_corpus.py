@@ -246,6 +246,17 @@ def test_repeated_passages(docs, rows):
     assert Counter(map(tuple, got)) == expected
 
 
+@pytest.mark.parametrize("turned", [False, True])
+def test_equal_rows_in_separate_partitions_are_cut_alike(spark, turned):
+    """One of them stands beside a copy with a smaller id, the other does not."""
+    text = prose(21, 60)
+    parts = [[(1, text), (2, text)], [(2, text), (3, prose(22, 60))]]
+    rows = sum(parts[::-1] if turned else parts, [])
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    got = passages.cut_repeats(docs).select("row.doc_id", "n_removed").collect()
+    assert sorted(map(tuple, got)) == [(1, 0), (2, 60), (2, 60), (3, 0)]
+
+
 def test_packed_pieces_restore_every_document(docs, rows):
     path, tokenizer = _tokenizer("word_bpe_49k.json")
     expected = Counter()
