@@ -89,6 +89,13 @@ def test_quality_verdicts(spark):
     assert repeated[0]["class_distance"] < quality.MAX_CLASS_DISTANCE < repeated[1]["class_distance"]
 
 
+def test_one_common_word_does_not_make_prose(spark):
+    """Made-up words with the punctuation of prose."""
+    text = ". ".join(prose(i, 12).capitalize() for i in range(50))
+    docs = spark.createDataFrame([(1, text + " die end.")], "doc_id long, text string")
+    assert [r["kept"] for r in quality.judge_quality(docs).select("kept").collect()] == [False]
+
+
 def test_url_parts_and_rules(spark):
     urls = ["http://A.Example.NET/en/x?y#z", "https://example.net/de/", "http://www.example.com/de/1", "http://net",
             "http://shop.org/fr/", "http://notexample.net.org/fr", "no scheme", "", None]
