@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from typing import ClassVar
 
 import numpy as np
@@ -56,6 +57,31 @@ def text_units(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndar
     return units.take(pa.array(order)).dictionary_encode(), text[order], lead[order]
 
 
+def text_ids(texts: pa.Array, encode: Callable[[list[str]], list[bytes]],
+             end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in one array and where each text begins, one past the last included.
+
+    ``encode`` gives the ids of distinct units as little-endian 32-bit integers.
+    ``end_id`` follows each text if given.
+    """
+    units, text, lead = text_units(texts)
+    code = units.indices.to_numpy().astype(np.int64) * 2 + lead
+    distinct, code = np.unique(code, return_inverse=True)
+    words = units.dictionary.take(pa.array(distinct >> 1)).to_pylist()
+    found = encode([" " + w if spaced else w for w, spaced in zip(words, (distinct & 1).tolist())])
+    flat = np.frombuffer(b"".join(found), "<u4")
+    size = np.array([len(f) >> 2 for f in found], np.int64)
+    begin = np.cumsum(size) - size
+    taken = size[code]
+    total = np.concatenate(([0], np.cumsum(taken)))
+    tokens = flat[np.repeat(begin[code] - total[:-1], taken) + np.arange(total[-1])]
+    ends = total[np.searchsorted(text, np.arange(len(texts)), "right")]
+    if end_id is None:
+        return tokens, np.concatenate(([0], ends))
+    out = np.insert(tokens, ends, end_id).astype("<u4")
+    return out, np.concatenate(([0], ends + np.arange(1, len(texts) + 1)))
+
+
 class UnitEncoder:
     """Token ids of units, remembered for up to ``MAX_KNOWN`` of their parts per process."""
 
@@ -114,18 +140,4 @@ class UnitEncoder:
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, ``end_id`` after each, and where each text begins."""
-        units, text, lead = text_units(texts)
-        code = units.indices.to_numpy().astype(np.int64) * 2 + lead
-        distinct, code = np.unique(code, return_inverse=True)
-        words = units.dictionary.take(pa.array(distinct >> 1)).to_pylist()
-        found = self.encode([" " + w if spaced else w for w, spaced in zip(words, (distinct & 1).tolist())])
-        flat = np.frombuffer(b"".join(found), "<u4")
-        size = np.array([len(f) >> 2 for f in found], np.int64)
-        begin = np.cumsum(size) - size
-        taken = size[code]
-        total = np.concatenate(([0], np.cumsum(taken)))
-        tokens = flat[np.repeat(begin[code] - total[:-1], taken) + np.arange(total[-1])]
-        last = np.searchsorted(text, np.arange(len(texts)), "right")
-        ends = total[last]
-        out = np.insert(tokens, ends, end_id).astype("<u4")
-        return out, np.concatenate(([0], ends + np.arange(1, len(texts) + 1)))
+        return text_ids(texts, self.encode, end_id)
