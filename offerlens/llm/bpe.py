@@ -22,14 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from offerlens.llm.tables import table
-from offerlens.llm.tokenizing import text_ids
+from offerlens.llm.tokenizing import Recent, text_ids
 from offerlens.llm.words import text_chunks
 
-CHUNK_BYTES = 16 << 20
 NEVER = 1 << 40
+MAX_KNOWN = 200_000  # words that a process remembers, and as many that it used before
+LONG = 100  # bytes of words that are not remembered
 # ASCII and the Latin letters after it, whose classes are the same in every version of Unicode.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _GAP = r" \t-\r"
@@ -54,15 +54,16 @@ class TrieEncoder:
     _shared: ClassVar[dict[str, TrieEncoder]] = {}
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
-        if (spec["normalizer"] or spec["pre_tokenizer"].get("type") != "ByteLevel" or model["type"] != "BPE"
+        split = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        if (spec["normalizer"] or not split.items() <= spec["pre_tokenizer"].items() or model["type"] != "BPE"
                 or model["end_of_word_suffix"] or model["continuing_subword_prefix"] or model["ignore_merges"]):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-        self.pretokenizer = Tokenizer.from_file(tokenizer_file).pre_tokenizer
+        self.pretokenizer = ByteLevel(add_prefix_space=False)
         self.letters = _byte_letters()
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.added_split = re.compile("|".join(f"({re.escape(t)})" for t in self.added) or "(?!)")
@@ -80,11 +81,15 @@ class TrieEncoder:
                 self.born[made], self.left[made], self.right[made] = place, a, b
         self.ids = {b: i for b, i in ids.items() if len(b) == 1 or self.born[i] >= 0 and self.stay_apart(
             self.left[i], self.right[i], self.born[i])}
-        sizes: dict[bytes, set[int]] = {}
-        for name in self.ids:
-            sizes.setdefault(name[-2:], set()).add(len(name))
-        self.sizes = {tail: sorted(some | {1}, reverse=True) for tail, some in sizes.items()}
-        self.known_pairs: dict[tuple[int, int], bool] = {}
+        # Sizes of the tokens that may end a prefix, longest first, by its last three bytes.
+        self.sizes: dict[bytes, list[int]] = {}
+        for name in sorted(self.ids, key=len, reverse=True):
+            if len(name) > 2 and len(name) not in (some := self.sizes.setdefault(name[-3:], [])):
+                some.append(len(name))
+        for tail, some in self.sizes.items():
+            some += [size for size in (2, 1) if tail[-size:] in self.ids]
+        self.known_pairs: dict[int, bool] = {}
+        self.known_words = Recent(MAX_KNOWN)
 
     @classmethod
     def shared(cls, tokenizer_file: str) -> TrieEncoder:
@@ -120,23 +125,22 @@ class TrieEncoder:
         """Ids of distinct non-empty words as little-endian 32-bit integers."""
         last = [0]  # the last token of each prefix of the present word
         before, out = b"", {}
-        if len(self.known_pairs) > 2_000_000:
+        if len(self.known_pairs) > 500_000:
             self.known_pairs.clear()
         pairs, ids, sizes = self.known_pairs, self.ids, self.sizes
         for word in sorted(words):
             shared = _shared_prefix(before, word)
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for size in sizes.get(word[max(end - 2, 0):end], (1,)):
-                    token = ids.get(word[end - size:end]) if size <= end else None
-                    if token is None:
+                for size in sizes.get(word[end - 3:end], (2, 1)) if end > 2 else (end, 1):
+                    if size > end or (token := ids.get(word[end - size:end])) is None:
                         continue
                     if size == end:
                         break
-                    pair = last[end - size], token
+                    pair = last[end - size] << 32 | token
                     apart = pairs.get(pair)
                     if apart is None:
-                        apart = pairs[pair] = self.stay_apart(*pair)
+                        apart = pairs[pair] = self.stay_apart(last[end - size], token)
                     if apart:
                         break
                 last.append(token)
@@ -158,11 +162,17 @@ class TrieEncoder:
         """Ids of each unit as little-endian 32-bit integers."""
         split: list[list[bytes | int]] = []
         for unit in units:
-            parts: list[bytes | int] = []
-            for part in filter(None, self.added_split.split(unit)) if self.added_split.search(unit) else [unit]:
-                parts += [self.added[part]] if part in self.added else self.pretokens(part)
-            split.append(parts)
-        known = self.encode_words({p for parts in split for p in parts if isinstance(p, bytes)})
+            if self.added_split.search(unit):
+                parts: list[bytes | int] = []
+                for part in filter(None, self.added_split.split(unit)):
+                    parts += [self.added[part]] if part in self.added else self.pretokens(part)
+                split.append(parts)
+            else:
+                split.append(self.pretokens(unit))
+        words = {p for parts in split for p in parts if isinstance(p, bytes)}
+        known, new = self.known_words.recall(words)
+        known |= self.encode_words(new)
+        self.known_words.remember({w: i for w, i in known.items() if len(w) < LONG})
         return [b"".join([known[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in parts])
                 for parts in split]
 
@@ -179,24 +189,40 @@ def _shared_prefix(a: bytes, b: bytes) -> int:
     return low
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) to (doc_id, ids)."""
+    encoder = TrieEncoder.shared(tokenizer_file)
+    for batch in text_chunks(batches):
+        ids, first = text_ids(batch["text"], encoder.encode)
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.astype(np.int32)))],
+            names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) to (doc_id, ids, text)."""
+    names = TrieEncoder.shared(tokenizer_file).names
+    for batch in batches:
+        ids = batch["ids"]
+        tokens = [names.get(i, b"") for i in ids.flatten().to_numpy().tolist()]
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+        texts = [b"".join(tokens[a:b]).decode("utf-8", "replace") if known else None
+                 for a, b, known in zip([0, *ends], ends, ids.is_valid().to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pa.array(texts, pa.string())],
+                                         names=["doc_id", "ids", "text"])
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids) of every row of ``docs`` (doc_id, text): the whole text's token ids, without added ones.
 
     A null text counts as empty and has no ids.  Strings of special tokens
     inside texts become these tokens.  Each task builds the trie of the distinct
-    words of about 16 MB of text at a time; nothing is shuffled.  Repeated rows
-    each get their result, an empty table gives none, and other columns are
-    ignored.
+    words of a few megabytes of text at a time, without those that its process
+    has met lately; nothing is shuffled.  Repeated rows each get their result,
+    an empty table gives none, and other columns are ignored.
     """
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TrieEncoder.shared(tokenizer_file)
-        for batch in text_chunks(batches, size=CHUNK_BYTES):
-            ids, first = text_ids(batch["text"], encoder.encode)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.astype(np.int32)))],
-                names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _encoded(batches, tokenizer_file), "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -205,32 +231,33 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Bytes that are not UTF-8 become replacement characters, ids without a token
     are skipped, and null ids give a null text.
     """
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = TrieEncoder.shared(tokenizer_file).names
-        for batch in batches:
-            ids = batch["ids"]
-            tokens = [names.get(i, b"") for i in ids.flatten().to_numpy().tolist()]
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
-            texts = [b"".join(tokens[a:b]).decode("utf-8", "replace") if known else None
-                     for a, b, known in zip([0, *ends], ends, ids.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "text"])
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, tokenizer_file), "doc_id long, ids array<int>, text string")
 
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")
 
+def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Encode and decode every row of ``docs`` (doc_id, text) in one pass, and keep only digests.
+
+    Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian 32-bit
+    integers) and decoded_sha256 (of the decoded text in UTF-8), for odd rows
+    as :func:`encode_texts` and :func:`decode_ids` do.
+    """
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoded(_encoded(batches, tokenizer_file), tokenizer_file):
+            first = batch["ids"].offsets.to_numpy()
+            raw = memoryview(batch["ids"].values.to_numpy().astype("<u4").tobytes())
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], pa.array(np.diff(first).astype(np.int64)),
+                pa.array([hashlib.sha256(raw[4 * a:4 * b]).hexdigest()
+                          for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.string()),
+                pa.array([hashlib.sha256(t.encode()).hexdigest() for t in batch["text"].to_pylist()], pa.string()),
+            ], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-@F.arrow_udf(StringType())
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian 32-bit integers."""
-    first = ids.offsets.to_numpy()
-    raw = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes())
-    return pa.array([hashlib.sha256(raw[4 * a:4 * b]).hexdigest() for a, b in zip(first[:-1].tolist(), first[1:].tolist())],
-                    pa.string())
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(table(spark, data_dir, "documents"), file), file)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return round_trip_digests(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"))

@@ -82,6 +82,29 @@ def text_ids(texts: pa.Array, encode: Callable[[list[str]], list[bytes]],
     return out, np.concatenate(([0], ends + np.arange(1, len(texts) + 1)))
 
 
+class Recent:
+    """Results by key in two generations: the older one goes when the younger is full.
+
+    Keys that keep coming up are taken over, so common ones are never forgotten.
+    """
+
+    def __init__(self, size: int):
+        self.size = size
+        self.young: dict = {}
+        self.old: dict = {}
+
+    def recall(self, keys: set) -> tuple[dict, set]:
+        """Known results of ``keys``, and the keys without one."""
+        known = {k: self.young[k] for k in keys & self.young.keys()}
+        known |= {k: self.old[k] for k in (keys & self.old.keys()) - known.keys()}
+        return known, keys - known.keys()
+
+    def remember(self, results: dict) -> None:
+        self.young |= results
+        if len(self.young) > self.size:
+            self.young, self.old = {}, self.young
+
+
 class UnitEncoder:
     """Token ids of units, remembered for up to ``MAX_KNOWN`` of their parts per process."""
 

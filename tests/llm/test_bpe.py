@@ -52,14 +52,16 @@ def test_round_trip_of_a_table(spark, tokenizer):
     rows += [rows[5], (None, "no id", None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int").repartition(3)
     decoded = bpe.decode_ids(bpe.encode_texts(docs, path), path)
-    got = decoded.select("doc_id", "ids", "text", bpe.ids_sha256("ids")).collect()
-    expected = Counter()
+    expected, digests = Counter(), Counter()
     for i, text, _ in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
-        digest = hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
-        expected[i, tuple(ids), library.decode(ids, skip_special_tokens=False), digest] += 1
-    assert Counter((r.doc_id, tuple(r.ids), *r[2:]) for r in got) == expected
-    assert all(text == (rows[i][1] or "") for i, _, text, _ in expected if i is not None)
+        back = library.decode(ids, skip_special_tokens=False)
+        expected[i, tuple(ids), back] += 1
+        digests[i, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
+                hashlib.sha256(back.encode()).hexdigest()] += 1
+    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in decoded.collect()) == expected
+    assert all(text == (rows[i][1] or "") for i, _, text in expected if i is not None)
+    assert Counter(map(tuple, bpe.round_trip_digests(docs, path).collect())) == digests
     assert bpe.encode_texts(docs.limit(0), path).collect() == []
 
 
