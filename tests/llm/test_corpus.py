@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from brute import prose, roots, words
 
-from offerlens.llm import (language, mixing, packing, passages, quality, shingle_join, token_counts, url_filter,
+from offerlens.llm import (language, mixing, packing, passages, shingle_join, token_counts, url_filter,
                            tokenizing, vector_dedup)
 
 ODD = [None, "", " \t\n", "one", "two  spaces here \x1c x", "a b", "a b", "<|endoftext|> x <|endoftext|>",
@@ -62,40 +62,6 @@ def test_ids_of_odd_texts_equal_the_librarys(name):
         assert ids[at:to].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], repr(text)
 
 
-def test_quality_measures(docs, rows):
-    def measures(text):
-        found, places, covered = words(text), defaultdict(list), set()
-        for i in range(len(found) - 7):
-            places[tuple(found[i:i + 8])].append(i)
-        for starts in places.values():
-            if len(starts) > 1:
-                covered.update(j for i in starts for j in range(i, i + 8))
-        lines = [s for s in (text or "").split("\n") if words(s)]
-        return (len(found), sum(map(len, found)), sum((text or "").count(c) for c in "#*$%&|<>"),
-                len(lines) - len(set(lines)), len(covered))
-
-    got = quality.judge_quality(docs).select(
-        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()
-    assert Counter(map(tuple, got)) == Counter((i, *measures(t)) for i, t, *_ in rows)
-
-
-def test_quality_verdicts(spark):
-    good = "The house of the old man is on a hill, and it was built by hand for a family from the town. "
-    texts = [" ".join(good + prose(i, 4) + ". " for i in range(12)), "BUY!! " + " ".join(prose(7, 150).upper().split()),
-             " | ".join(prose(8, 150).split()), "too short", None]
-    judged = quality.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    repeated = {r["doc_id"]: r for r in judged.select("row.doc_id", "kept", "base_failed", "class_distance").collect()}
-    assert not any(repeated[i]["kept"] for i in (1, 2, 3, 4))
-    assert repeated[0]["class_distance"] < quality.MAX_CLASS_DISTANCE < repeated[1]["class_distance"]
-
-
-def test_one_common_word_does_not_make_prose(spark):
-    """Made-up words with the punctuation of prose."""
-    text = ". ".join(prose(i, 12).capitalize() for i in range(50))
-    docs = spark.createDataFrame([(1, text + " die end.")], "doc_id long, text string")
-    assert [r["kept"] for r in quality.judge_quality(docs).select("kept").collect()] == [False]
-
-
 def test_url_parts_and_rules(spark):
     urls = ["http://A.Example.NET/en/x?y#z", "https://example.net/de/", "http://www.example.com/de/1", "http://net",
             "http://shop.org/fr/", "http://notexample.net.org/fr", "no scheme", "", None]
@@ -299,4 +265,3 @@ def test_empty_tables(docs):
     assert mixing.mix_sources(none).count() == 0
     assert passages.cut_repeats(none).count() == 0
     assert shingle_join.join_similar(none, 3, 90).count() == 0
-    assert quality.judge_quality(none).count() == 0
