@@ -20,8 +20,8 @@ REPEATED_WORDS = 50
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return quality.judge_quality(docs).where("kept").select("row.*")
+    """Documents that the quality rules keep, judged by the labelled ones of ``data_dir``."""
+    return quality.judge_quality(docs, quality.corpus_references(spark, data_dir)).where("kept").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
