@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.dates import parse_day_first
@@ -46,25 +46,70 @@ def _bucket_to_int(text_col: str, open_bucket: str, cap: int):
     return F.when(c == open_bucket, F.lit(cap)).otherwise(c.try_cast("int"))
 
 
-def clean_demographics(demographics: DataFrame) -> DataFrame:
-    """Cap open-ended buckets, fill missing child counts and impute marital status.
+def _household(demographics: DataFrame) -> tuple[Column, Column, Column]:
+    """Family size and children as whole numbers, and the marital status that they suggest.
 
-    ``3+`` children becomes 3 and a missing child count 0, but a count that is
-    not a whole number stays unknown; ``5+`` household
-    becomes 5.  A missing marital status is imputed from the number of adults
-    (household size minus children): one adult gives ``Single``, two give
-    ``Married``; otherwise it stays missing.
+    One adult (household size minus children) gives ``Single``, two give
+    ``Married``, anything else nothing.
     """
     children = (F.when(F.col("no_of_children").isNull(), F.lit(0))
                 .otherwise(_bucket_to_int("no_of_children", "3+", 3)))
     family = _bucket_to_int("family_size", "5+", 5)
-    cleaned = demographics.withColumns({"no_of_children": children, "family_size": family})
-    adults = F.col("family_size") - F.col("no_of_children")
-    imputed = F.when(adults == 1, F.lit("Single")).when(adults == 2, F.lit("Married"))
-    return cleaned.select(
-        "customer_id", "age_range",
-        F.coalesce(F.col("marital_status"), imputed).alias("marital_status"),
-        "rented", "family_size", "no_of_children", "income_bracket")
+    adults = family - children
+    return family, children, F.when(adults == 1, F.lit("Single")).when(adults == 2, F.lit("Married"))
+
+
+def clean_demographics(demographics: DataFrame) -> DataFrame:
+    """Cap open-ended buckets, fill missing child counts and impute marital status.
+
+    ``3+`` children becomes 3 and a missing child count 0, but a count that is
+    not a whole number stays unknown; ``5+`` household becomes 5.  A missing
+    marital status is imputed from the number of adults; otherwise it stays
+    missing.
+    """
+    family, children, imputed = _household(demographics)
+    return demographics.select(
+        "customer_id", "age_range", F.coalesce(F.col("marital_status"), imputed).alias("marital_status"),
+        "rented", family.alias("family_size"), children.alias("no_of_children"), "income_bracket")
+
+
+def household_rule_check(demographics: DataFrame) -> DataFrame:
+    """Known marital status against family size, with what the household rule would have said.
+
+    One row per combination of values that occur, as stored.  ``n_rule_single``
+    and ``n_rule_married`` count the customers for whom the rule gives these.
+    """
+    _, _, rule = _household(demographics)
+    known = demographics.where("marital_status is not null and family_size is not null")
+    counts = known.groupBy("marital_status", "family_size").agg(
+        F.count("*").alias("n_customers"), F.count_if(rule == "Single").alias("n_rule_single"),
+        F.count_if(rule == "Married").alias("n_rule_married"))
+    # Every status meets every size; these are a handful of category levels.
+    sizes = counts.agg(F.collect_set("family_size").alias("sizes"))
+    levels = (counts.groupBy("marital_status").agg(F.count("*")).select("marital_status", F.lit(1).alias("_all"))
+              .join(F.broadcast(sizes.withColumn("_all", F.lit(1))), "_all")
+              .select("marital_status", F.explode("sizes").alias("family_size")))
+    zero = F.lit(0).cast("long")
+    return levels.join(counts, ["marital_status", "family_size"], "left").select(
+        "marital_status", "family_size",
+        *(F.coalesce(c, zero).alias(c) for c in ("n_customers", "n_rule_single", "n_rule_married")))
+
+
+HOUSEHOLD_RULE_CHECK_SQL = """
+WITH known AS (
+  SELECT marital_status, family_size,
+         CASE WHEN family_size = '5+' THEN 5 ELSE TRY_CAST(family_size AS INTEGER) END
+         - CASE WHEN no_of_children IS NULL THEN 0 WHEN no_of_children = '3+' THEN 3
+                ELSE TRY_CAST(no_of_children AS INTEGER) END AS adults
+  FROM demographics WHERE marital_status IS NOT NULL AND family_size IS NOT NULL),
+levels AS (
+  SELECT * FROM (SELECT DISTINCT marital_status FROM known), (SELECT DISTINCT family_size FROM known))
+SELECT l.marital_status, l.family_size, count(k.marital_status) AS n_customers,
+       count(*) FILTER (WHERE k.adults = 1) AS n_rule_single,
+       count(*) FILTER (WHERE k.adults = 2) AS n_rule_married
+FROM levels l LEFT JOIN known k ON k.marital_status = l.marital_status AND k.family_size = l.family_size
+GROUP BY l.marital_status, l.family_size
+"""
 
 
 CLEAN_DEMOGRAPHICS_SQL = """

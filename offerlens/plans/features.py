@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField, StructType)
 
 from offerlens.functions.dates import parse_iso_strict
-from offerlens.operators.affinity import offered_pair_affinity, with_affinity_flag
+from offerlens.operators.affinity import coupon_affinity_pairs, offered_pair_affinity, with_affinity_flag
 from offerlens.operators.cleaning import campaign_durations
 from offerlens.operators.coupons import coupon_breadth
 from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.history import (affinity_as_of, item_first_days, profile_as_of,
                                          recency_as_of)
 from offerlens.operators.purchases import customer_profile, purchase_rollup
+from offerlens.sources.tables import read_csv, read_csv_table, write_csv_table
 
 FEATURE_SCHEMA = StructType([
     StructField("id", LongType()), StructField("customer_id", LongType()),
@@ -79,20 +80,45 @@ def build_offer_features(campaigns: DataFrame, products: DataFrame, coupon_items
     no match gives null, except the redeemed counts and the affinity flag,
     which become 0.  Demographics are not used.
     """
-    coupons = coupon_breadth(coupon_items, products).drop("coupon_n_brand_types")
     rollup = purchase_rollup(transactions)
-    profile = _profile_columns(customer_profile(rollup, products), ["customer_id"])
     # The roll-up has one row per (customer, item): it also serves as the bought pairs.
     affinity = offered_pair_affinity(offers, transactions, coupon_items, bought=rollup)
+    return _with_context(with_affinity_flag(offers, affinity), campaigns, products, coupon_items, rollup)
+
+
+def _with_context(offers: DataFrame, campaigns: DataFrame, products: DataFrame, coupon_items: DataFrame,
+                  rollup: DataFrame) -> DataFrame:
+    """Feature rows of offers that carry their affinity flag."""
+    coupons = coupon_breadth(coupon_items, products).drop("coupon_n_brand_types")
+    profile = _profile_columns(customer_profile(rollup, products), ["customer_id"])
     camp = broadcast_if_small(_campaign_columns(campaigns).drop("start_date"),
                               MAX_BROADCAST_CAMPAIGNS)
-    df = (with_affinity_flag(offers, affinity)
-          .join(camp, "campaign_id", "left")
+    df = (offers.join(camp, "campaign_id", "left")
           .join(coupons, "coupon_id", "left")
           .join(profile, "customer_id", "left"))
     return _finish(df)
 
 
+def build_candidate_features(campaigns: DataFrame, products: DataFrame, coupon_items: DataFrame,
+                             transactions: DataFrame, offers: DataFrame) -> DataFrame:
+    """Feature rows of offers that could be made: coupons for customers who never had them.
+
+    Candidates are customers who bought an item that a coupon covers, without
+    any offer of that coupon.  Each is taken as an offer of the latest campaign:
+    of those with a type and two usable dates the one that starts last, ties to
+    the higher id.  Without such a campaign there are none.  ``id`` and
+    ``redemption_status`` are null.
+    """
+    latest = (campaign_durations(campaigns).where("campaign_type in ('X', 'Y') and duration_days is not null")
+              .orderBy(F.desc("start_date"), F.desc("campaign_id")).first())
+    pairs = coupon_affinity_pairs(transactions, coupon_items).select("customer_id", "coupon_id")
+    new = pairs.join(offers.select("customer_id", "coupon_id").distinct(), ["customer_id", "coupon_id"], "left_anti")
+    new = new.where(F.lit(latest is not None)).withColumns({
+        "id": F.lit(None).cast("long"), "redemption_status": F.lit(None).cast("int"), "bought_coupon_item": F.lit(1),
+        "campaign_id": F.lit(latest.campaign_id if latest else None).cast("long")})
+    return _with_context(new, campaigns, products, coupon_items, purchase_rollup(transactions))
+
+
 def build_offer_features_as_of_campaign(campaigns: DataFrame, products: DataFrame,
                                         coupon_items: DataFrame, transactions: DataFrame,
                                         offers: DataFrame) -> DataFrame:
@@ -189,6 +215,22 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
 
 
+CSV_FEATURES = StructType([f for f in FEATURE_SCHEMA.fields if f.name != "id"])
+
+
+def csv_offer_features(spark: SparkSession, csv_dir: str, path: str) -> DataFrame:
+    """Build the feature table from raw CSV files and hand it to modelling as CSV.
+
+    ``csv_dir`` holds one folder or file ``<table>.csv`` per raw table.  The
+    table is written without offer ids to ``path``, replacing an earlier run,
+    and returned as read back from there.
+    """
+    raw = {name: read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name)
+           for name in ("campaigns", "products", "coupon_items", "transactions", "offers")}
+    write_csv_table(build_offer_features(**raw).select(*CSV_FEATURES.names), path)
+    return read_csv(spark, path, CSV_FEATURES)
+
+
 OFFER_FEATURES_SQL = """
 WITH camp AS (
   SELECT campaign_id,

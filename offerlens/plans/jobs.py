@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import affinity, cleaning, coupons, profiling, purchases, reports
+from offerlens.operators import affinity, cleaning, coupons, profiling, purchases, redemptions, reports
 from offerlens.plans import features
 from offerlens.session import data_tag, workspace
 from offerlens.sources import load
@@ -29,6 +29,11 @@ def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_demographics(Tables(spark, data_dir).demographics)
 
 
+def household_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known marital status against family size, with what the imputation rule would have said."""
+    return cleaning.household_rule_check(Tables(spark, data_dir).demographics)
+
+
 def campaign_type_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign type as indicator columns, the first type alphabetically as baseline."""
     return cleaning.campaign_type_dummies(Tables(spark, data_dir).campaigns)
@@ -103,6 +108,12 @@ def customer_brand_coupon_discount(spark: SparkSession, data_dir: str) -> DataFr
     return purchases.customer_brand_coupon_discount(t.transactions, t.products)
 
 
+def redeemed_offer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per redeemed offer, the discounted purchases behind it: lines, first day, revenue and discount."""
+    t = Tables(spark, data_dir)
+    return redemptions.redeemed_offer_purchases(t.campaigns, t.coupon_items, t.transactions, t.offers)
+
+
 def coupon_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(customer, coupon) pairs where the customer bought an item the coupon covers."""
     t = Tables(spark, data_dir)

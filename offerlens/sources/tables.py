@@ -58,19 +58,37 @@ def read_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one raw table from CSV with a header, where only the empty field is missing.
+# Both ways of a CSV file.  Every text is quoted and quotes are doubled, so commas,
+# quotes, backslashes, line breaks and outer spaces survive.  The line separator is
+# fixed because a guess could be misled by line breaks inside text.
+CSV_OPTIONS = {"header": True, "nullValue": "", "quote": '"', "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Files with line breaks inside text are read by one task each, so they stay small.
+CSV_ROWS_PER_FILE = 2_000_000
+
 
-    The text ``NA`` stays a string, as in the source files.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files with a header, where only the empty field is missing.
+
+    The text ``NA`` stays a string, as in the source files.  A header that
+    differs from the schema, or a value of another type, is an error.
     """
-    return (spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", True).option("nullValue", "").option("mode", "FAILFAST")
-            .csv(path))
+    return (spark.read.schema(schema)
+            .options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", enforceSchema=False).csv(path))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one raw table from CSV."""
+    return read_csv(spark, path, RAW_SCHEMAS[name])
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    """Write a table as CSV files with a header, replacing what was there.
+
+    Missing and empty text both become the empty field.
+    """
+    (df.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll=True, emptyValue="",
+                                        maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path))
 
 
 class Tables:

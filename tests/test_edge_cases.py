@@ -1,5 +1,6 @@
 """Edge cases of operators on hand-sized rows."""
 
+import os
 import shutil
 
 from offerlens.functions.ordered import running_totals
@@ -43,7 +44,10 @@ def test_unreadable_child_counts_stay_unknown(spark):
 
 def test_streams_read_folder_tables_by_uri_and_keep_data_folders_apart(spark, sf0001, tmp_path):
     lines = spark.read.parquet(f"{sf0001}/transactions.parquet")
-    shutil.copytree(sf0001, tmp_path / "data", ignore=shutil.ignore_patterns("transactions.parquet"))
+    (tmp_path / "data").mkdir()  # a copied folder could keep a read-only mode
+    for name in os.listdir(sf0001):
+        if name != "transactions.parquet":
+            shutil.copyfile(os.path.join(sf0001, name), tmp_path / "data" / name)
     lines.limit(500).repartition(2).write.parquet(str(tmp_path / "data" / "transactions.parquet"))
     whole = streams.stream_load_transactions(spark, sf0001).count()
     part = streams.stream_load_transactions(spark, f"file://{tmp_path}/data").count()

@@ -2,13 +2,15 @@
 
 import pytest
 
-from offerlens.operators import affinity, cleaning, coupons, purchases
+from offerlens.operators import affinity, cleaning, coupons, purchases, redemptions
 from offerlens.plans import features, jobs
 from tests.sql_check import assert_matches_sql
 
 CASES = [
     (jobs.campaign_durations, cleaning.CAMPAIGN_DURATIONS_SQL),
     (jobs.clean_demographics, cleaning.CLEAN_DEMOGRAPHICS_SQL),
+    (jobs.household_rule_check, cleaning.HOUSEHOLD_RULE_CHECK_SQL),
+    (jobs.redeemed_offer_purchases, redemptions.REDEEMED_OFFER_PURCHASES_SQL),
     (jobs.campaign_type_dummies, cleaning.CAMPAIGN_TYPE_DUMMIES_SQL),
     (jobs.train_test_split, cleaning.TRAIN_TEST_SPLIT_SQL),
     (jobs.coupon_item_attributes, coupons.COUPON_ITEM_ATTRIBUTES_SQL),
