@@ -8,6 +8,7 @@ slow library call only once.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
@@ -22,8 +23,9 @@ _WIDE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]"
 _ODD = f"^$|^{_WIDE}|{_WIDE}$"
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Inside a unit no token spans the end of a word before punctuation, or a single line break before a word.
-_INNER_END = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?*)\n])|(?<=\S\n)(?=[^\W\d_])")
-MAX_KNOWN = 400_000
+# In lower case, the Turkish capital I ends with a mark that joins the punctuation.
+_INNER_END = re.compile(r"(?<=[^\W\d_İ])(?=[.,;:!?*)\n])|(?<=\S\n)(?=[^\W\d_])")
+MAX_KNOWN = 300_000
 MARK = "\x01"
 
 
@@ -106,7 +108,7 @@ class Recent:
 
 
 class UnitEncoder:
-    """Token ids of units, remembered for up to ``MAX_KNOWN`` of their parts per process."""
+    """Token ids of units, whose parts each process remembers for a while."""
 
     _shared: ClassVar[dict[str, UnitEncoder]] = {}
 
@@ -118,7 +120,8 @@ class UnitEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
+        self.lowers = "Lowercase" in str(json.loads(self.tokenizer.to_str())["normalizer"])
+        self.known = Recent(MAX_KNOWN)
 
     @classmethod
     def shared(cls, tokenizer_file: str) -> UnitEncoder:
@@ -129,24 +132,28 @@ class UnitEncoder:
 
     def encode(self, units: list[str]) -> list[bytes]:
         """Ids of each unit as little-endian 32-bit integers."""
-        new = [u for u in units if u not in self.known]
-        split = {u: _INNER_END.split(u) for u in new if not u[1:].isalpha()}
-        missing = {u for u in new if u not in split} | {p for s in split.values() for p in s if p not in self.known}
-        if self.known and len(self.known) + len(missing) > MAX_KNOWN:
-            self.known.clear()
-            return self.encode(units)
-        joinable = [p for p in missing if p[:1] == " " and MARK not in p and not p[1:2].isspace() and not p[-1].isspace()]
+        if self.lowers:  # case does not matter, except in special tokens
+            units = [u.lower() if u.isascii() and "|" not in u else u for u in units]
+        split = {u: _INNER_END.split(u) for u in units if not u[1:].isalpha()}
+        known, new = self.known.recall({u for u in units if u not in split} | {p for s in split.values() for p in s})
+        known |= self._encoded(new)
+        self.known.remember(known)
+        return [b"".join([known[p] for p in split[u]]) if u in split else known[u] for u in units]
+
+    def _encoded(self, parts: set[str]) -> dict[str, bytes]:
+        joinable = [p for p in parts if p[:1] == " " and MARK not in p and not p[1:2].isspace() and not p[-1].isspace()]
+        out: dict[str, bytes] = {}
         for at in range(0, len(joinable), 1024):
-            self._encode_joined(joinable[at:at + 1024])
-        rest = [p for p in missing if p not in self.known]
+            out |= self._encoded_together(joinable[at:at + 1024])
+        rest = [p for p in parts if p not in out]
         for at in range(0, len(rest), 4096):
             some = rest[at:at + 4096]
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([self.known[p] for p in split[u]]) if u in split else self.known[u] for u in units]
+                out[part] = np.array(found.ids, "<u4").tobytes()
+        return out
 
-    def _encode_joined(self, parts: list[str]) -> None:
-        """Remember the ids of parts that begin with a space, from one text of all of them.
+    def _encoded_together(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of parts that begin with a space, from one text of all of them.
 
         A mark between spaces follows each part.  Its own ids show where the part ends.
         """
@@ -155,11 +162,11 @@ class UnitEncoder:
         ids = np.array(found.ids, "<u4")
         to = np.flatnonzero(ids == self.mark[-1]) + 1
         if len(to) != len(parts):
-            return  # the mark is no token of its own here, so each part is encoded by itself
+            return {}  # the mark is no token of its own here, so each part is encoded by itself
         raw = ids.tobytes()
         begin = np.concatenate(([0], to[:-1])) * 4
         end = (to - len(self.mark)) * 4
-        self.known.update((p, raw[a:b]) for p, a, b in zip(parts, begin.tolist(), end.tolist()))
+        return {p: raw[a:b] for p, a, b in zip(parts, begin.tolist(), end.tolist())}
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, ``end_id`` after each, and where each text begins."""

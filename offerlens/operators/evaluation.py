@@ -9,16 +9,19 @@ scores to a bounded number of quantile bins first.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.exprs import ratio
-from offerlens.functions.ordered import running_totals
+from offerlens.functions.ordered import dense_index, running_totals
 
 
-def confusion_metrics(df: DataFrame, predicted: str, actual: str, positive: int = 1) -> DataFrame:
-    """One row: tp, fp, fn, tn and the rates derived from them.
+def confusion_metrics(df: DataFrame, predicted: str, actual: str, positive: int = 1,
+                      group_cols: list[str] | None = None) -> DataFrame:
+    """One row, or one per group: tp, fp, fn, tn and the rates derived from them.
 
     accuracy, sensitivity, specificity, balanced_accuracy (mean of the two),
     precision, npv, prevalence and Cohen's kappa; a ratio with a zero
@@ -26,8 +29,9 @@ def confusion_metrics(df: DataFrame, predicted: str, actual: str, positive: int
     """
     p = F.col(predicted) == positive
     a = F.col(actual) == positive
-    counts = df.agg(F.count_if(p & a).alias("tp"), F.count_if(p & ~a).alias("fp"),
-                    F.count_if(~p & a).alias("fn"), F.count_if(~p & ~a).alias("tn"))
+    counts = df.groupBy(*(group_cols or [])).agg(
+        F.count_if(p & a).alias("tp"), F.count_if(p & ~a).alias("fp"),
+        F.count_if(~p & a).alias("fn"), F.count_if(~p & ~a).alias("tn"))
     n = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
     sens = ratio("tp", F.col("tp") + F.col("fn"))
     spec = ratio("tn", F.col("tn") + F.col("fp"))
@@ -35,7 +39,7 @@ def confusion_metrics(df: DataFrame, predicted: str, actual: str, positive: int
     chance = ratio((F.col("tp") + F.col("fp")) * (F.col("tp") + F.col("fn"))
                    + (F.col("fn") + F.col("tn")) * (F.col("fp") + F.col("tn")), n * n)
     return counts.select(
-        "tp", "fp", "fn", "tn", acc.alias("accuracy"), sens.alias("sensitivity"),
+        *(group_cols or []), "tp", "fp", "fn", "tn", acc.alias("accuracy"), sens.alias("sensitivity"),
         spec.alias("specificity"), ((sens + spec) / 2).alias("balanced_accuracy"),
         ratio("tp", F.col("tp") + F.col("fp")).alias("precision"),
         ratio("tn", F.col("tn") + F.col("fn")).alias("npv"),
@@ -94,6 +98,24 @@ def confusion_statistics(df: DataFrame, predicted: str, actual: str,
         erfc_nonneg(F.sqrt(mcnemar / 2)).alias("mcnemar_p_value"))
 
 
+def confusion_report(tp: int | None, fp: int, fn: int, tn: int) -> tuple:
+    """Further statistics of one confusion table; all null if ``tp`` is.
+
+    The four counts, accuracy with its 95% Wilson interval, McNemar's statistic
+    and p-value, detection rate and detection prevalence.  McNemar's statistic
+    has a continuity correction, which must not make equal errors differ: these
+    give 0, and none at all gives null.
+    """
+    if tp is None or not (n := tp + fp + fn + tn):
+        return (tp, fp, fn, tn, *[None] * 7)
+    accuracy, z2 = (tp + tn) / n, Z_95 * Z_95
+    centre = (accuracy + z2 / (2 * n)) / (1 + z2 / n)
+    half = Z_95 * math.sqrt(accuracy * (1 - accuracy) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+    mcnemar = None if not fp + fn else 0.0 if fp == fn else (abs(fp - fn) - 1) ** 2 / (fp + fn)
+    return (tp, fp, fn, tn, accuracy, centre - half, centre + half, mcnemar,
+            None if mcnemar is None else math.erfc(math.sqrt(mcnemar / 2)), tp / n, (tp + fp) / n)
+
+
 def _score_counts(df: DataFrame, score: str, actual: str, positive: int,
                   group_cols: list[str] | None = None) -> DataFrame:
     return (df.where(F.col(score).isNotNull())
@@ -102,19 +124,51 @@ def _score_counts(df: DataFrame, score: str, actual: str, positive: int,
                  F.count_if(F.col(actual) != positive).alias("neg")))
 
 
-def roc_curve(df: DataFrame, score: str, actual: str, positive: int = 1) -> DataFrame:
+def roc_curve(df: DataFrame, score: str, actual: str, positive: int = 1,
+              group_cols: list[str] | None = None) -> DataFrame:
     """One point per distinct score t: shares of each class scoring at least t.
 
-    Columns: threshold, tpr, fpr, n_at_score.  The share of a class without
-    rows is null.
+    Columns: threshold, tpr, fpr, n_at_score, after those of ``group_cols``,
+    which should be few-valued; each group has a curve of its own.  The share of
+    a class without rows is null.
+    """
+    if not group_cols:
+        return roc_curve(df.withColumn("_all", F.lit(0)), score, actual, positive, ["_all"]).drop("_all")
+    groups = list(group_cols)
+    counts = _score_counts(df, score, actual, positive, groups)
+    # A few numbers per group.
+    totals = counts.groupBy(*groups).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    cum = running_totals(counts, "s", ["pos", "neg"], groups, descending=True)
+    return cum.join(F.broadcast(totals), groups).select(
+        *groups, F.col("s").alias("threshold"), ratio("cum_pos", "n_pos").alias("tpr"),
+        ratio("cum_neg", "n_neg").alias("fpr"), (F.col("pos") + F.col("neg")).alias("n_at_score"))
+
+
+def gains(df: DataFrame, probability: str, actual: str, key: str = "id", bands: int = 10, positive: int = 1) -> DataFrame:
+    """Redemptions reached band by band, from the best-scored rows down.
+
+    Rows with a probability, highest first and ties by ``key``, are cut into
+    ``bands`` whose sizes differ by at most one, larger ones first.  Returns
+    band, n_offers, n_redeemed, redemption_rate, mean_probability and
+    captured_share: the share of all positives in this and better bands, null
+    if there are none.  Bands without rows are left out.
     """
-    counts = _score_counts(df, score, actual, positive)
-    n_pos, n_neg = counts.agg(F.sum("pos"), F.sum("neg")).first()
-    cum = running_totals(counts, "s", ["pos", "neg"], descending=True)
-    return cum.select(F.col("s").alias("threshold"),
-                      (F.col("cum_pos") / F.lit(float(n_pos) if n_pos else None).cast("double")).alias("tpr"),
-                      (F.col("cum_neg") / F.lit(float(n_neg) if n_neg else None).cast("double")).alias("fpr"),
-                      (F.col("pos") + F.col("neg")).alias("n_at_score"))
+    rows = df.where(F.col(probability).isNotNull()).select(
+        (-F.col(probability).cast("double")).alias("order"), F.col(key).alias("key"),
+        (F.col(actual) == positive).cast("long").alias("hit")).cache()
+    small, larger = divmod(rows.count(), bands)
+    at = dense_index(rows, ["order", "key"])
+    edge = larger * (small + 1)
+    band = (F.when(F.col("idx") < edge, F.floor(F.col("idx") / (small + 1)))
+            .otherwise(larger + F.floor((F.col("idx") - edge) / max(small, 1))) + 1)
+    table = at.groupBy(band.cast("int").alias("band")).agg(
+        F.count("*").alias("n_offers"), F.sum("hit").alias("n_redeemed"), (-F.avg("order")).alias("mean_probability"))
+    # One row per band from here on.
+    upto = Window.orderBy("band")
+    return table.select(
+        "band", "n_offers", "n_redeemed", ratio("n_redeemed", "n_offers").alias("redemption_rate"), "mean_probability",
+        ratio(F.sum("n_redeemed").over(upto), F.sum("n_redeemed").over(
+            upto.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("captured_share"))
 
 
 def _auc_from_counts(counts: DataFrame, order: str,

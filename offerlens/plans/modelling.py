@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators import evaluation, models, sampling, selection
@@ -68,6 +68,11 @@ def forest_candidates(n_predictors: int = len(PREDICTORS), n: int = 9) -> list[i
     return sorted({int(2 + i * step + 1e-9) for i in range(n)})
 
 
+def _complete() -> Column:
+    """Whether all predictors of a row are present."""
+    return F.forall(F.array(*(F.col(c).isNotNull() for c in PREDICTORS)), lambda present: present)
+
+
 class ModelData:
     """Stored inputs of the models for one data folder, built on first use."""
 
@@ -125,10 +130,7 @@ class ModelData:
         """Preprocessed offers with all predictors present, keyed by ``row_key``."""
         def build():
             df = self.scaler().transform(self.features())
-            complete = F.lit(True)
-            for c in PREDICTORS:
-                complete = complete & F.col(c).isNotNull()
-            return (df.where(complete)
+            return (df.where(_complete())
                     .select(F.col("id").cast("string").alias("row_key"), "id", "campaign_id",
                             LABEL, *(F.col(c).cast("double").alias(c) for c in PREDICTORS)))
         return self.once("prepared", build)
@@ -446,28 +448,84 @@ LEADERBOARD_RUNS = (("raw", "logistic"), ("smote", "logistic"), ("smote", "linea
                     ("rose", "boosted_trees"))
 
 
-def _run_metrics(data: ModelData, training_set: str, model: str) -> tuple:
-    try:
-        scores = test_scores(data, training_set, model).cache()
-        auc = evaluation.roc_auc(scores, "score", LABEL).first()
-        conf = evaluation.confusion_metrics(scores, "predicted", LABEL).first()
-        n_test = conf.tp + conf.fp + conf.fn + conf.tn
-        return (training_set, model, int(n_test), auc.auc, conf.sensitivity,
-                conf.specificity, conf.balanced_accuracy)
-    except Exception:  # a failed run is reported with null metrics
-        log.exception("the %s run on the %s training set failed", model, training_set)
-        return (training_set, model, None, None, None, None, None)
+RUN_KEYS = ["training_set", "model"]
+
+
+def run_scores(data: ModelData) -> DataFrame:
+    """Scores of all leaderboard runs: training_set, model, id, score, predicted and the label.
+
+    Each run scores the test offers once and writes them; every report reads
+    what is written.  A run that fails has no rows.
+    """
+    root = data.path("run_scores")
+
+    def one(training_set, model):
+        def run():
+            path = f"{root}/{training_set}-{model}"
+            try:
+                scores = test_scores(data, training_set, model)
+                scores.select(F.lit(training_set).alias("training_set"), F.lit(model).alias("model"),
+                              *scores.columns).write.mode("overwrite").parquet(path)
+                return path
+            except Exception:  # the other runs are still worth comparing
+                log.exception("the %s run on the %s training set failed", model, training_set)
+                return None
+        return run
+
+    def build():
+        data.features()
+        paths = models.run_parallel([one(*r) for r in LEADERBOARD_RUNS], threads=3)
+        schema = f"training_set string, model string, id long, score double, predicted int, {LABEL} int"
+        done = [p for p in paths if p]
+        return data.spark.read.schema(schema).parquet(*done) if done else data.spark.createDataFrame([], schema)
+    return data.once("run_scores", build)
+
+
+def _all_runs(data: ModelData, metrics: DataFrame) -> DataFrame:
+    """``metrics`` with a row for every leaderboard run, null for those that failed."""
+    runs = data.spark.createDataFrame(LEADERBOARD_RUNS, "training_set string, model string")
+    return runs.join(metrics, RUN_KEYS, "left")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the nine training-set and model runs."""
     data = ModelData.of(spark, data_dir)
-    data.features()
-    rows = models.run_parallel(
-        [lambda ts=ts, m=m: _run_metrics(data, ts, m) for ts, m in LEADERBOARD_RUNS], threads=3)
-    return spark.createDataFrame(
-        rows, "training_set string, model string, n_test bigint, auc double, "
-              "sensitivity double, specificity double, balanced_accuracy double")
+    scores = run_scores(data)
+    counts = evaluation.confusion_metrics(scores, "predicted", LABEL, group_cols=RUN_KEYS)
+    auc = evaluation.roc_auc(scores, "score", LABEL, group_cols=RUN_KEYS).select(*RUN_KEYS, "auc")
+    return _all_runs(data, counts.join(auc, RUN_KEYS, "left")).select(
+        *RUN_KEYS, (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_test"), "auc", "sensitivity",
+        "specificity", "balanced_accuracy")
+
+
+def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve on test offers of each leaderboard run, one point per distinct score."""
+    return evaluation.roc_curve(run_scores(ModelData.of(spark, data_dir)), "score", LABEL, group_cols=RUN_KEYS)
+
+
+def model_confusion_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full confusion statistics on test offers of each leaderboard run.
+
+    A failed run has nulls, except for what follows from the test offers alone.
+    """
+    data = ModelData.of(spark, data_dir)
+    counts = evaluation.confusion_metrics(run_scores(data), "predicted", LABEL, group_cols=RUN_KEYS)
+    test = data.test().agg(F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("redeemed")).first()
+    prevalence = test.redeemed / test.n if test.n else None
+    # Nine rows: their statistics need functions that Spark lacks.
+    rows = [(r.training_set, r.model, test.n, *(evaluation.confusion_report(r.tp, r.fp, r.fn, r.tn)),
+             r.kappa, r.sensitivity, r.specificity, r.balanced_accuracy, r.precision, r.npv, prevalence,
+             None if prevalence is None else max(prevalence, 1 - prevalence))
+            for r in _all_runs(data, counts).collect()]
+    table = spark.createDataFrame(
+        rows, "training_set string, model string, n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+              "accuracy double, accuracy_low double, accuracy_high double, mcnemar double, mcnemar_p double, "
+              "detection_rate double, detection_prevalence double, kappa double, sensitivity double, specificity double, "
+              "balanced_accuracy double, precision double, npv double, prevalence double, no_information_rate double")
+    return table.select(
+        *RUN_KEYS, "n_test", "tp", "fp", "fn", "tn", "accuracy", "accuracy_low", "accuracy_high", "no_information_rate",
+        "kappa", "mcnemar", "mcnemar_p", "sensitivity", "specificity", "balanced_accuracy", "precision", "npv",
+        "prevalence", "detection_rate", "detection_prevalence")
 
 
 def score_test_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,6 +545,81 @@ def score_test_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.once("test_scores", build)
 
 
+def redemption_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of redemptions reached by sending coupons to the best-scored tenth of test offers, two tenths and so on."""
+    offers = read_table(spark, data_dir, "offers").select("id", LABEL)
+    return evaluation.gains(score_test_offers(spark, data_dir).join(offers, "id"), "probability", LABEL)
+
+
+def coupon_target_list(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` customers most likely to redeem each coupon, of those who were never offered it.
+
+    Candidates are scored with the saved smote logistic model, as offers of the
+    latest campaign.  Those with a missing predictor are left out.  Every task
+    keeps the best of its candidates per coupon before they are shuffled.
+    """
+    data = ModelData.of(spark, data_dir)
+    tables = (read_table(spark, data_dir, t) for t in ("campaigns", "products", "coupon_items", "transactions", "offers"))
+    prepared = data.scaler().transform(features.build_candidate_features(*tables)).where(_complete())
+    rows = prepared.select("coupon_id", "customer_id", *(F.col(c).cast("double").alias(c) for c in PREDICTORS))
+    scored = models.scored(fitted_model(data, "smote", "logistic"), rows)
+    return best_customers(scored.select("coupon_id", "customer_id", F.col("score").alias("probability")), n)
+
+
+def best_customers(scored: DataFrame, n: int) -> DataFrame:
+    """(coupon_id, rank, customer_id, probability) of each coupon's ``n`` best, ties to the lower customer_id."""
+    order = Window.partitionBy("coupon_id").orderBy(F.desc("probability"), "customer_id")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("coupon_id", "rank", "customer_id", "probability"))
+
+
+def history_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test quality of one model on two histories: all purchases, and those before each campaign.
+
+    Both rows use the same offers, those with all predictors in both feature
+    tables.  Each table has its own preprocessing and rebalanced training set.
+    """
+    data = ModelData.of(spark, data_dir)
+    history = jobs.offer_features_as_of_campaign(spark, data_dir).select("id", *features.HISTORY_COLUMNS)
+    everything = data.features().where(_complete())
+    before = everything.drop(*features.HISTORY_COLUMNS).join(history, "id").where(_complete())
+    before = _written(before, data.path("audit", "before_campaign"))
+    tables = {"all": _written(everything.join(before.select("id"), "id", "left_semi"), data.path("audit", "all")),
+              "before_campaign": before}
+    rows = models.run_parallel([lambda h=h, t=t: (h, *_logistic_quality(t, data.path("audit", f"{h}-smote")))
+                                for h, t in tables.items()], threads=2)
+    return spark.createDataFrame(rows, "history string, n_train bigint, n_train_redeemed bigint, n_test bigint, "
+                                       "n_test_redeemed bigint, auc double, balanced_accuracy double")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as written to ``path`` and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _logistic_quality(table: DataFrame, path: str) -> tuple:
+    """Offers and redeemed ones in training and test, then AUC and balanced accuracy of a smote logistic fit.
+
+    The rebalanced training set is written to ``path``.  Both measures are null
+    if training or test offers lack a class.
+    """
+    scaler = BoxCoxScaler(inputCols=BOX_COX_COLUMNS, absCols=ABS_COLUMNS).fit(table)
+    rows = scaler.transform(table).select(
+        F.col("id").cast("string").alias("row_key"), "campaign_id", LABEL,
+        *(F.col(c).cast("double").alias(c) for c in PREDICTORS))
+    train, test = rows.where(F.col("campaign_id") < SPLIT_CAMPAIGN), rows.where(F.col("campaign_id") > SPLIT_CAMPAIGN)
+    counts = [n for part in (train, test) for n in part.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()]
+    if not (0 < counts[1] < counts[0] and 0 < counts[3] < counts[2]):
+        return (*counts, None, None)
+    rebalanced = _written(sampling.smote(train.drop("campaign_id"), PREDICTORS, seed=SMOTE_SEED), path)
+    scores = models.scored(models.logistic(PREDICTORS).fit(rebalanced), test).select("score", "predicted", LABEL).cache()
+    quality = (evaluation.roc_auc(scores, "score", LABEL).first().auc,
+               evaluation.confusion_metrics(scores, "predicted", LABEL).first().balanced_accuracy)
+    scores.unpersist()
+    return (*counts, *quality)
+
+
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training set and fold: rows, positives, AUC, sensitivity and specificity.
 
@@ -573,6 +706,19 @@ def feature_importance_logistic(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.createDataFrame(_minmax_rank(rows), "term string, importance double, rank int")
 
 
+def rebalanced_logistic_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients, significance and importance of each predictor on the smote and rose training sets."""
+    data = ModelData.of(spark, data_dir)
+    rows = []
+    for name in ("smote", "rose"):
+        table = models.logistic_coefficient_table(data.training_set(name), PREDICTORS).collect()
+        ranked = {t: rest for t, *rest in _minmax_rank([
+            (r.term, abs(r.z_value)) for r in table if r.term != "(Intercept)" and r.z_value is not None])}
+        rows += [(name, *r, *ranked.get(r.term, (None, None))) for r in table]
+    return spark.createDataFrame(rows, "training_set string, term string, estimate double, std_error double, "
+                                       "z_value double, p_value double, importance double, rank int")
+
+
 def feature_importance_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictors ranked 0-100 by their share of the boosted trees' split gain."""
     model = fitted_model(ModelData.of(spark, data_dir), "rose", "boosted_trees")

@@ -55,7 +55,7 @@ def test_ids_of_odd_texts_equal_the_librarys(name):
     path, tokenizer = _tokenizer(name)
     pick = random.Random(3)
     some = ["a", "B", "ss", "ll", "ü", "e\u0301", "\u0301", "½", "1", " ", " ", " ", "\n", "\u00a0", "'s", "*", ".", ",",
-            "_", ")", "<|endoftext|>", "\x01", " \x01 "]
+            "_", ")", "<|endoftext|>", "<|ENDOFTEXT|>", "İ", "ΑΣ", "\x01", " \x01 "]
     texts = [*ODD, *("".join(pick.choice(some) for _ in range(30)) for _ in range(2000))]
     ids, first = tokenizing.UnitEncoder(path).ids(pa.array(texts, pa.string()), 1)
     for text, at, to in zip(texts, first[:-1], first[1:]):

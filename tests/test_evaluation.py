@@ -109,3 +109,36 @@ def test_confusion_statistics_empty_is_null(spark):
     row = evaluation.confusion_statistics(df, "predicted", "label").first()
     assert row.n == 0
     assert row.accuracy is None and row.accuracy_lower is None and row.mcnemar_statistic is None
+
+
+def test_curves_of_groups_are_those_of_each_alone(spark, scores):
+    both = scores.selectExpr("'a' g", "*").unionByName(scores.selectExpr("'b' g", "score / 2 score", "1 - label label"))
+    curves = evaluation.roc_curve(both, "score", "label", group_cols=["g"])
+    for group in ("a", "b"):
+        alone = evaluation.roc_curve(both.where(f"g = '{group}'"), "score", "label")
+        assert sorted(curves.where(f"g = '{group}'").drop("g").collect()) == sorted(alone.collect())
+
+
+@pytest.mark.parametrize("n", [0, 7, 10, 34])
+def test_gains_equal_a_plain_count(spark, n):
+    pick = random.Random(n)
+    rows = [(i, pick.choice([0.1, 0.25, 0.5, 0.9]), pick.randint(0, 1)) for i in range(n)]
+    df = spark.createDataFrame([*rows, (99, None, 1)], "id long, p double, label int").repartition(3)
+    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
+    sizes = [n // 10 + (i < n % 10) for i in range(10)]
+    expected, at = [], 0
+    for band, size in enumerate(filter(None, sizes), 1):
+        part, at = ranked[at:at + size], at + size
+        hits = sum(r[2] for r in part)
+        expected.append((band, size, hits, hits / size, pytest.approx(sum(r[1] for r in part) / size),
+                         sum(r[2] for r in ranked[:at]) / sum(r[2] for r in ranked)))
+    assert [tuple(r) for r in evaluation.gains(df, "p", "label").orderBy("band").collect()] == expected
+
+
+def test_confusion_report():
+    report = evaluation.confusion_report(30, 10, 4, 56)
+    assert report[4] == 0.86 and report[5:7] == pytest.approx((0.7786, 0.9147), abs=1e-4)
+    assert report[7:] == pytest.approx(((6 - 1) ** 2 / 14, 0.18144, 0.3, 0.4), abs=1e-5)
+    assert evaluation.confusion_report(5, 3, 3, 5)[7:9] == (0.0, 1.0)  # equal errors do not differ
+    assert evaluation.confusion_report(5, 0, 0, 5)[7:9] == (None, None)
+    assert evaluation.confusion_report(None, None, None, None) == (None,) * 11
