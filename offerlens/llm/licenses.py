@@ -1,7 +1,7 @@
 """Recognise documents that are a known licence text, in Spark expressions only.
 
 Texts are brought to a canonical form, so that case, punctuation, spacing,
-copyright lines and equivalent spellings do not matter, and whole texts are
+copyright notices and equivalent spellings do not matter, and whole texts are
 matched by the digest of that form.
 """
 
@@ -20,8 +20,17 @@ from offerlens.operators.joins import broadcast_if_small
 # Spellings that licence texts use for the same word.
 SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
              "non commercial": "noncommercial", "merchantibility": "merchantability", "organisation": "organization"}
-# A line that names a holder or year; "copyright notice" at a line's start is text.
-COPYRIGHT_LINE = r"(?im)^[ \t/*#;-]*(copyright[ \t:]+(\(c\)|©|[0-9]{4}|by\b)|\(c\)|©|all rights reserved).*$"
+# A copyright notice: sign or word, years, and the holder.  A holder is what is left of a short paragraph, else names
+# in capitals with the words between them; none of these ends at a line break, so the line width does not matter.
+_SIGN = r"(?i:copyright|\(c\)|©)"
+_YEARS = r"[\[<{(]?(?i:[0-9]{4}|yyyy|year)[\]>})]?(?:\s*[-–,]\s*(?i:[0-9]{2,4}|present|now))*+"
+# Words that open the text after a notice, and small words inside of holders.
+_OPENERS = "permission|redistribution|everyone|licensed|released|distributed|this|all|preamble|version"
+_LINKS = "the|and|of|for|by|other|contributors|authors|project|team|de|van|von|der"
+_NAME = rf"(?!(?i:{_OPENERS})\b)(?:\p{{Ll}}*\p{{Lu}}[^\s<]*|<[^>]{{0,80}}>|\[[^\]]{{0,80}}\]|(?:{_LINKS})\b[,.]?)"
+COPYRIGHT_NOTICE = (rf"{_SIGN}(?:[\s:]*(?:{_SIGN}|(?i:by)))*+[\s:]*{_YEARS}"
+                    rf"(?:[^\n]{{0,80}}(?=\s*(?:\n\s*\n|\z))|(?:[ \t,]*\n?[ \t/*#;]*{_NAME}){{0,30}}+)"
+                    r"|(?i:all\s+rights\s+reserved)")
 # Names and texts of short licences and standard notices.
 KNOWN = (
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -82,7 +91,7 @@ def known_licenses() -> list[tuple[str, str]]:
 
 def license_digest(text: Column) -> Column:
     """Digest of a text's canonical form; null if nothing is left of it."""
-    form = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
+    form = F.lower(F.regexp_replace(text, COPYRIGHT_NOTICE, " "))
     form = F.concat(F.lit(" "), F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         form = F.replace(form, F.lit(f" {spelling} "), F.lit(f" {usual} "))
