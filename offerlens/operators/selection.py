@@ -73,6 +73,36 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     return one.select(F.inline(F.array(*entries)), F.col("__n").alias("n_rows"))
 
 
+def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson correlation of every pair of columns over the rows that have both: (col_a, col_b, r, n_rows).
+
+    Rows are summed by which columns they miss, so one pass serves all pairs.
+    r is null where a column does not vary over the common rows.
+    """
+    means = df.agg(*(F.avg(F.col(c).cast("double")).alias(c) for c in columns)).first()
+    centred = {c: F.coalesce(F.col(c).cast("double") - F.lit(means[c]), F.lit(0.0)) for c in columns}
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    place = {pair: at for at, pair in enumerate(pairs)}
+    sums = df.groupBy(F.array(*(F.col(c).isNotNull() for c in columns)).alias("present")).agg(
+        F.count("*").alias("n"), F.array(*(F.sum(centred[c]) for c in columns)).alias("s"),
+        F.array(*(F.sum(centred[columns[i]] * centred[columns[j]]) for i, j in pairs)).alias("q"))
+    parts = [F.struct(
+        F.lit(place[i, j]).alias("pair"), (F.col("present")[i] & F.col("present")[j]).alias("both"),
+        F.col("s")[i].alias("sa"), F.col("s")[j].alias("sb"), F.col("q")[place[i, i]].alias("qa"),
+        F.col("q")[place[j, j]].alias("qb"), F.col("q")[place[i, j]].alias("qab")) for i, j in pairs if i < j]
+    total = (sums.select("n", F.inline(F.array(*parts))).where("both").groupBy("pair")
+             .agg(*(F.sum(c).alias(c) for c in ("n", "sa", "sb", "qa", "qb", "qab"))))
+    names = df.sparkSession.createDataFrame(
+        [(place[i, j], columns[i], columns[j], *(1e-18 * (1 + (means[columns[k]] or 0.0) ** 2) for k in (i, j)))
+         for i, j in pairs if i < j], "pair int, col_a string, col_b string, flat_a double, flat_b double")
+    var_a, var_b = (F.col(q) / F.col("n") - (F.col(s) / F.col("n")) ** 2 for q, s in (("qa", "sa"), ("qb", "sb")))
+    joint = F.col("qab") / F.col("n") - F.col("sa") / F.col("n") * F.col("sb") / F.col("n")
+    varies = (var_a > F.col("flat_a")) & (var_b > F.col("flat_b"))  # more than rounding
+    return names.join(total, "pair", "left").select(
+        "col_a", "col_b", F.when(varies, joint / F.sqrt(var_a * var_b)).alias("r"),
+        F.coalesce("n", F.lit(0).cast("long")).alias("n_rows"))
+
+
 def correlation_filter(matrix: DataFrame, columns: list[str], cutoff: float = 0.7,
                        keep: list[str] | None = None) -> list[str]:
     """Columns to drop so that no kept pair has |r| above the cutoff.

@@ -1,9 +1,8 @@
 """Box-Cox power transform followed by centring and scaling, as a Spark ML estimator.
 
-Fitting takes three passes over the data whatever its size: one for the
-column ranges and distinct-value checks, one that scores every grid power
-for every column at once (a variance per power and column, merged map-side),
-then one more for the means and deviations.
+Fitting takes two passes over the data whatever its size: one counts each
+column's distinct values, from which every grid power is scored, and one more
+gives the means and deviations.
 The fitted powers, means and standard deviations are a few numbers per
 column, stored as parameters, so the model saves and loads like any Spark ML
 model and applies as plain column expressions.
@@ -46,34 +45,37 @@ def choose_lambdas(df: DataFrame, columns: list[str]) -> DataFrame:
     wins, ties to the smaller L, then snaps to 0 or 1 when close.  Returns
     (column_name, lambda, n_used).
     """
-    x = {c: F.col(c).cast("double") for c in columns}
-    checks = df.agg(*[a for c in columns for a in (
-        F.min(x[c]).alias(f"{c}__min"), F.count(x[c]).alias(f"{c}__n"),
-        F.count_distinct(x[c]).alias(f"{c}__nd"))])
-    meta = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__min").alias("min"),
-                     F.col(f"{c}__n").alias("n"), F.col(f"{c}__nd").alias("nd"))
-            for c in columns]
-    info = checks.select(F.inline(F.array(*meta)))
-    # One (column, value) row per positive cell, repeated for each grid power; the
-    # groups are columns times powers, so the aggregation stays map-side.
     cells = df.select(F.inline(F.array(*(
-        F.struct(F.lit(c).alias("column_name"), x[c].alias("x")) for c in columns))))
-    lam = F.col("k") / 10.0
-    y = F.when(F.col("k") == 0, F.ln("x")).otherwise((F.pow(F.col("x"), lam) - 1) / lam)
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns))))
+    # Each distinct value stands once, with its number of rows: everything below follows from these.
+    values = cells.where("x is not null").groupBy("column_name", "x").agg(F.count("*").alias("w"))
+    info = values.groupBy("column_name").agg(
+        F.min("x").alias("min"), F.sum("w").alias("n"), F.count("*").alias("nd"),
+        F.sum(F.when(F.col("x") > 0, F.col("w") * F.ln("x"))).alias("sumlog"))
+    valid = (F.col("min") > 0) & (F.col("nd") >= 3)
+    # One row per column.
+    usable = F.broadcast(info.where(valid))
+
+    def power(x: Column) -> Column:
+        lam = F.col("k") / 10.0
+        return F.when(F.col("k") == 0, F.ln(x)).otherwise((F.pow(x, lam) - 1) / lam)
+
+    # Measured from the geometric mean's power, so that the squares stay small.
+    apart = power(F.col("x")) - power(F.exp(F.col("sumlog") / F.col("n")))
     grid = F.array(*(F.lit(k) for k in GRID_TENTHS))
-    long = (cells.where(F.col("x") > 0).select("column_name", "x", F.explode(grid).alias("k"))
-            .groupBy("column_name", "k").agg(F.var_pop(y).alias("v"),
-                                              F.sum(F.ln("x")).alias("sumlog")))
-    scored = long.join(info, "column_name").withColumn(
+    moments = (values.join(usable, "column_name").select("*", F.explode(grid).alias("k"))
+               .groupBy("column_name", "k", "n", "sumlog")
+               .agg((F.sum(F.col("w") * apart) / F.first("n")).alias("mean"),
+                    (F.sum(F.col("w") * apart * apart) / F.first("n")).alias("square")))
+    scored = moments.withColumn("v", F.col("square") - F.col("mean") * F.col("mean")).where("v > 0").withColumn(
         "score", -F.col("n") / 2 * F.ln("v") + (F.col("k") / 10 - 1) * F.col("sumlog"))
-    valid = (F.col("min") > 0) & (F.col("nd") >= 3)
-    best = scored.where(valid & (F.col("v") > 0)).groupBy("column_name").agg(
-        F.max_by("k", F.struct(F.col("score"), -F.col("k"))).alias("k"))
+    best = scored.groupBy("column_name").agg(F.max_by("k", F.struct(F.col("score"), -F.col("k"))).alias("k"))
     snapped = (F.when(F.abs(F.col("k")) <= SNAP_TENTHS, F.lit(0))
                .when(F.abs(F.col("k") - 10) <= SNAP_TENTHS, F.lit(10)).otherwise(F.col("k")))
-    return (info.join(best, "column_name", "left")
-            .select("column_name", F.when(valid, snapped / 10.0).alias("lambda"),
-                    F.col("n").alias("n_used")))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (names.join(info, "column_name", "left").join(best, "column_name", "left")
+            .select("column_name", (snapped / 10.0).alias("lambda"),
+                    F.coalesce("n", F.lit(0).cast("long")).alias("n_used")))
 
 
 class _BoxCoxParams(HasInputCols):

@@ -771,11 +771,10 @@ def confusion_statistics_affinity_rule(spark: SparkSession, data_dir: str) -> Da
 def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-table columns proposed for dropping so no kept pair has |r| above 0.7.
 
-    The pairwise matrix is computed over the whole table in one aggregation;
-    the choice runs on its one row per pair.  Rows: drop_order (1 first),
-    column_name.
+    Each pair is compared over the rows that have both; the choice runs on one
+    row per pair.  Rows: drop_order (1 first), column_name.
     """
-    matrix = correlation_matrix(spark, data_dir)
+    matrix = selection.pairwise_correlations(ModelData.of(spark, data_dir).features(), CORRELATED_COLUMNS)
     dropped = selection.correlation_filter(matrix, CORRELATED_COLUMNS, cutoff=CORRELATION_CUTOFF)
     return spark.createDataFrame(list(enumerate(dropped, start=1)),
                                  "drop_order int, column_name string")
