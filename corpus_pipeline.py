@@ -1,7 +1,9 @@
 """A training corpus from raw documents: filter, deduplicate, mix and pack.
 
 Each stage takes (spark, docs, data_dir) and returns a table that the next one
-reads.  All but the last return the columns of documents.
+reads.  All but the last return the columns of documents, extra ones included.
+An empty table passes every stage.  Documents with a null or blank text go in
+the first stage.
 """
 
 from __future__ import annotations
@@ -20,14 +22,18 @@ REPEATED_WORDS = 50
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep, judged by the labelled ones of ``data_dir``."""
+    """Documents that the quality rules keep, judged by the labelled ones of ``data_dir``.
+
+    Null, blank and short texts go.  Repeated rows are judged alike.
+    """
     return quality.judge_quality(docs, quality.corpus_references(spark, data_dir)).where("kept").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates.
 
-    Of rows equal in id and text one stays.
+    Of rows equal in id and text one stays.  Texts without a word are like
+    nothing else and stay.
     """
     groups = shingle_join.join_similar(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
     ids = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
@@ -38,7 +44,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without long passages that occurred earlier; those with nothing left go."""
+    """Documents without long passages that occurred earlier; those with nothing left go.
+
+    The first occurrence stays, in the document with the smallest id.  Texts
+    without a word have nothing left.  ``n_chars`` follows the new text.
+    """
     cut = passages.cut_repeats(docs, window=REPEATED_WORDS).where("n_removed < n_words")
     text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept_text"))
     return (cut.withColumn("new_text", text)
@@ -48,12 +58,15 @@ def documents_without_repeats(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; a null source is a source of its own."""
     return mixing.mixed_documents(docs)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
+    """Where each piece of each document stands in the training sequences.
+
+    A null text is one end token; a repeated row is packed as often as it occurs.
+    """
     return packing.pack(packing.tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
