@@ -97,7 +97,9 @@ def identify(docs: DataFrame, profiles: DataFrame, size: int = PROFILE) -> DataF
     The score is 1 less the mean rank distance as a share of the greatest one.
     A null text, one without letters, or an empty set of profiles gives
     ``und`` and score 0.  Equal distances go to the first language by name.
+    Columns of these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     # One profile of fixed size per language: small however large the corpus.
     rows = sorted((r["lang"], r["gram"], r["place"]) for r in profiles.collect())
     known: dict[str, tuple] = {}

@@ -64,7 +64,7 @@ def mixing_plan(sized: DataFrame, **targets) -> DataFrame:
         .withColumn("rest", F.floor(F.col("target") - F.col("epochs") * F.col("source_size"))))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("part"))
     cut_range = (ranges.withColumn("before", upto - F.col("words")).alias("r")
-                 .join(F.broadcast(sources.select(F.col("source").alias("s"), "rest")),
+                 .join(broadcast_if_small(sources.select(F.col("source").alias("s"), "rest"), 100_000),
                        F.col("source").eqNullSafe(F.col("s")))
                  .where("before <= rest and rest < before + words")
                  .select("s", F.col("part").alias("cut_part"), (F.col("rest") - F.col("before")).alias("left")))

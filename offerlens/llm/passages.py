@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.llm.tables import table
-from offerlens.llm.words import mixed, runs_of, split_words, text_chunks
+from offerlens.llm.words import HASHED_BYTES, mixed, runs_of, split_words, text_chunks
 
 WINDOW = 20
 PHRASE = 4
@@ -43,7 +43,7 @@ def window_phrases(first: np.ndarray, hashes: np.ndarray, window: int, phrase: i
 def recurring_phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
     """(phrase, shard) of ``docs`` (shard, text): chosen phrases that occur twice or more in the corpus."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=HASHED_BYTES):
             words = split_words(batch["text"])
             at = np.unique(window_phrases(words.first, words.hashes(), window, phrase)[1])
             data = words.data.tobytes()
@@ -146,7 +146,7 @@ def repeated_windows(packed: DataFrame, phrases: DataFrame, window: int, phrase:
         open_rows = np.flatnonzero(texts["copied"].to_numpy() < 0)
         keep = open_rows[np.unique(texts["row_key"].to_numpy()[open_rows], return_index=True)[1]]
         parts = []
-        for batch in text_chunks(iter(texts.select(["text", "row_key", "place"]).take(pa.array(keep)).combine_chunks().to_batches())):
+        for batch in text_chunks(iter(texts.select(["text", "row_key", "place"]).take(pa.array(keep)).combine_chunks().to_batches()), size=HASHED_BYTES):
             chosen, high, row, start, at = _occurrences(batch, automaton, window, phrase)
             parts.append((chosen, high, batch["row_key"].to_numpy()[row], batch["place"].to_numpy()[row], start, at))
         if not parts or not sum(len(x[0]) for x in parts):
@@ -196,6 +196,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
     document, so equal rows are kept or cut alike.  A null doc_id comes last.
     A null text has no words and gives an empty text.  ``window`` is at most 60.
     """
+    if not phrase <= window <= 60:
+        raise ValueError(f"window must be {phrase} to 60 words, not {window}")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = math.ceil(total / shard_bytes) or 1
     doc_id = F.col("doc_id").cast("long")

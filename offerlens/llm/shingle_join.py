@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from offerlens.llm.blocks import group_runs, in_blocks, local_roots
 from offerlens.llm.components import connected_components
 from offerlens.llm.tables import stored, table
-from offerlens.llm.words import mixed, runs_of, split_words, text_chunks
+from offerlens.llm.words import HASHED_BYTES, mixed, runs_of, split_words, text_chunks
 
 BLOCK = 512
 SHARD_SHINGLES = 4 << 20
@@ -149,7 +149,7 @@ def candidate_links(docs: DataFrame, size: int, percent: int, n_shingles: int) -
     counted = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("node", "size", "held", "token", "count"))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=HASHED_BYTES):
             # Different sets that are similar have percent / (100 - percent) shingles in common at least.
             sets = {set_id(s): s for s in shingle_sets(batch["text"], size) if len(s) * (100 - percent) >= percent}
             if not sets:
@@ -222,7 +222,7 @@ def join_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     with nothing.  Repeated rows link with one another.
     """
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=HASHED_BYTES):
             sets = shingle_sets(batch["text"], size)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
@@ -230,7 +230,7 @@ def join_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 names=["doc_id", "n_shingles", "node"])
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=HASHED_BYTES):
             node = pa.array([set_id(s) if len(s) else None for s in shingle_sets(batch["text"], size)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, node], names=["doc_id", "text", "node"])
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
+HASHED_BYTES = 2 << 20  # for texts whose words are hashed, which takes some 100 bytes for each of theirs
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -38,10 +39,10 @@ def _power(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, CHUNK_BYTES + (1 << 16)), base, np.uint64)
+        steps = np.full(max(n, HASHED_BYTES + (1 << 16)), base, np.uint64)
         steps[0] = 1
         known = np.cumprod(steps, dtype=np.uint64)
-        if n <= CHUNK_BYTES + (1 << 16):
+        if n <= HASHED_BYTES + (1 << 16):
             _powers[base] = known
     return known[:n]
 

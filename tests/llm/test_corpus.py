@@ -265,3 +265,17 @@ def test_empty_tables(docs):
     assert mixing.mix_sources(none).count() == 0
     assert passages.cut_repeats(none).count() == 0
     assert shingle_join.join_similar(none, 3, 90).count() == 0
+
+
+def test_windows_beyond_the_limit_are_refused(docs):
+    for window in (3, 61):
+        with pytest.raises(ValueError, match="window"):
+            passages.cut_repeats(docs, window=window)
+
+
+def test_predictions_replace_columns_of_their_names(spark):
+    learned = spark.createDataFrame([(prose(i, 60), "xx") for i in range(3)], "text string, lang string")
+    docs = spark.createDataFrame([(1, prose(1, 60), "old"), (2, None, "old")], "doc_id long, text string, score string")
+    got = language.identify(docs, language.learn_profiles(learned))
+    assert got.columns == ["doc_id", "text", "lang_pred", "score"]
+    assert [r.lang_pred for r in got.orderBy("doc_id").select("lang_pred").collect()] == ["xx", "und"]
