@@ -171,9 +171,10 @@ class ModelData:
         """Stored fits of a training set."""
         def build():
             # Equal rows give an equal key in any application; last digits of doubles may differ.
+            # Folds follow from row keys and the seed.
             values = [F.round(F.col(c), 6) for c in PREDICTORS]
-            rows = self.folds(name).agg(
-                F.count(F.lit(1)), F.bit_xor(F.xxhash64("row_key", "fold", LABEL, *values))).first()
+            rows = self.training_set(name).agg(
+                F.count(F.lit(1)), F.bit_xor(F.xxhash64("row_key", LABEL, *values))).first()
             settings = (FIT_VERSION, tuple(rows), PREDICTORS, FOREST_TREES, SVM_COSTS, TREE_DEPTHS,
                         BOOSTED_GRID, FOLDS, CV_SEED)
             key = hashlib.sha1(repr(settings).encode()).hexdigest()[:16]
