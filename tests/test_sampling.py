@@ -69,6 +69,21 @@ def test_smote_partners_are_nearest_neighbours(spark):
         assert d[idx[r.partner_key]] <= fifth + 1e-12
 
 
+def test_neighbours_are_exact_across_blocks(spark):
+    rng = np.random.default_rng(3)
+    at = np.round(rng.uniform(0, 1, (90, 2)), 1)  # many equal points and equal distances
+    keys = [f"p{i}" for i in range(len(at))]
+    points = spark.createDataFrame([(k, *map(float, p)) for k, p in zip(keys, at)], "key string, a double, b double")
+    expected = set()
+    for i, k in enumerate(keys):
+        dist = np.sqrt(((at - at[i]) ** 2).sum(axis=1))
+        near = sorted((dist[j], keys[j]) for j in range(len(at)) if j != i)[:5]
+        expected |= {(k, other, rank) for rank, (_, other) in enumerate(near, 1)}
+    for block_rows in (4096, 12, 1):  # one block, several, and some without rows
+        found = sampling._nearest_neighbours(points, ["a", "b"], 5, block_rows)
+        assert {(r.key, r.nb_key, r.nb_rank) for r in found.collect()} == expected
+
+
 def test_smote_same_seed_same_rows_any_partitioning(spark):
     train = _train(spark)
     a = sampling.smote(train, FEATURES, seed=50).orderBy("row_key").collect()
