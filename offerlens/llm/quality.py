@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.llm.tables import GAP, table
+from offerlens.operators.joins import broadcast_if_small
 
 # Characters of each class, besides a-z; signs and the rest are counted apart.  Letters are those but capitals.
 CLASS_PATTERNS = {"letter": r"[\p{L}\p{M}]", "upper": r"\p{Lu}", "digit": r"\p{Nd}", "gap": r"\s",
@@ -26,7 +27,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 RUN = 8
 COMMON_WORDS = 20
-GOOD_DOCUMENTS = 20_000  # good documents that references are measured on
+MAX_BROADCAST_IDS = 2_000_000  # of good documents; more are joined by shuffle
 MIN_GOOD_DOCUMENTS = 25  # of one language, for it to have a reference
 MIN_CHARACTERS_COMPARED = 200
 MIN_WORDS_COMPARED = 100
@@ -113,13 +114,12 @@ def measure_references(docs: DataFrame, labels: DataFrame) -> dict[str, Referenc
     """References of each language from good documents.
 
     ``docs`` has (doc_id, text, lang), and ``labels`` (doc_id, quality) with 1
-    for good ones.  They are measured on up to ``GOOD_DOCUMENTS`` of these,
-    drawn by the hash of their ids.  A language with fewer than
-    ``MIN_GOOD_DOCUMENTS`` among them has none.
+    for good ones.  They are measured on all of these.  A language with fewer
+    than ``MIN_GOOD_DOCUMENTS`` has none.
     """
-    drawn = (labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(GOOD_DOCUMENTS))
-    good = (docs.where("lang is not null and text is not null").join(F.broadcast(drawn), "doc_id", "left_semi")
+    # Ids alone travel to the texts, unless there are very many.
+    labelled = broadcast_if_small(labels.where("quality = 1").select("doc_id").distinct(), MAX_BROADCAST_IDS)
+    good = (docs.where("lang is not null and text is not null").join(labelled, "doc_id", "left_semi")
             .select("lang", F.col("text").alias("_body"), words_of(F.col("text")).alias("_words")))
     good = _with_class_counts(good).select(
         "lang", "_words", "_classes", F.length("_body").alias("_length"), F.size("_words").alias("_n"))
@@ -134,7 +134,7 @@ def measure_references(docs: DataFrame, labels: DataFrame) -> dict[str, Referenc
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     common = (counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).groupBy("lang")
               .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common")))
-    # One row per language with enough of the drawn documents.
+    # One row per language with enough good documents.
     return {r.lang: Reference([c.word for c in r.common], _shares([c.n for c in r.common], r.words),
                               _shares(r.classes, r.length)) for r in totals.join(common, "lang").collect()}
 

@@ -89,6 +89,14 @@ def test_references_and_distance_equal_plain_counts(spark):
     assert judged[1].word_distance is None and judged[2].class_distance is None
 
 
+def test_every_good_document_counts(spark):
+    n = 25_000
+    docs = spark.range(n).selectExpr("id as doc_id", "concat('the w', id) as text", "'en' as lang")
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    found = quality.measure_references(docs, labels.union(labels))["en"]
+    assert found.words[0] == "the" and found.word_shares[1] == pytest.approx(1 / (2 * n))
+
+
 def test_good_pages_are_kept_in_any_language(spark, references):
     texts = [(ENGLISH, "en"), _page(DUTCH, "nl"), _page(POLISH, "pl"),
              _page(RUSSIAN, "ru"), _page(DUTCH, None)]
