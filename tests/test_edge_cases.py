@@ -75,6 +75,17 @@ def test_sales_of_a_coupon_without_lines(spark):
     assert got == {1: (3, 2, 7, 1), 2: (0, 0, 0, 0)}
 
 
+def test_buyers_of_widely_covered_items_count_once(spark):
+    covers = spark.createDataFrame([(1, 7), (1, 8), (2, 7), (2, 9), (3, 7), (3, 8), (4, 9), (5, 8), (5, 7), (5, 9), (None, 7)],
+                                   "coupon_id long, item_id long")
+    lines = spark.createDataFrame([(7, 1), (7, 2), (7, 2), (8, 2), (8, 3), (9, 3), (9, 4), (9, None)], "item_id long, customer_id long")
+    lines = lines.selectExpr("*", "cast(1.5 as decimal(18,2)) selling_price", "cast(0 as decimal(18,2)) coupon_discount")
+    want = {1: (5, 3), 2: (6, 4), 3: (5, 3), 4: (3, 2), 5: (8, 4), None: (3, 2)}
+    for widely in (0, 2, 3, 32):
+        got = {r.coupon_id: (r.n_lines, r.n_buyers) for r in coupon_covered_sales(covers, lines, widely).collect()}
+        assert got == want
+
+
 def test_tables_survive_csv(spark, sf0001, tmp_path):
     assert "coupon_items" in RAW_TABLES
     table = read_stored_table(spark, sf0001, "coupon_items")
