@@ -7,9 +7,10 @@ from offerlens.functions.ordered import running_totals
 from offerlens.operators.cleaning import clean_demographics
 from offerlens.operators.evaluation import roc_auc, roc_curve
 from offerlens.operators.coupons import coupon_covered_sales
+from offerlens.operators.purchases import customer_breadth
 from offerlens.operators.profiling import table_overview
 from offerlens.operators.selection import correlation_matrix
-from offerlens.sources.tables import RAW_TABLES, read_csv_table, read_stored_table, write_csv_table
+from offerlens.sources.tables import RAW_TABLES, Tables, read_csv_table, read_stored_table, write_csv_table
 from offerlens.streaming import jobs as streams
 
 
@@ -86,6 +87,12 @@ def test_buyers_of_widely_covered_items_count_once(spark):
         assert got == want
 
 
+def test_breadth_counts_do_not_repeat_rows(spark, sf0001):
+    t = Tables(spark, sf0001)
+    plan = customer_breadth(t.transactions, t.products)._jdf.queryExecution().toString()
+    assert "Expand" not in plan
+
+
 def test_tables_survive_csv(spark, sf0001, tmp_path):
     assert "coupon_items" in RAW_TABLES
     table = read_stored_table(spark, sf0001, "coupon_items")
