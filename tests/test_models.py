@@ -50,6 +50,16 @@ def test_stored_fits_are_found_again(spark, tmp_path, rings):
     assert again.aucs("tree") == {("2", 1): 0.75, ("2", 2): None}
 
 
+def test_folds_of_a_small_set_are_one_partition_in_key_order(spark):
+    data = modelling.ModelData(spark, "made-up rows")
+    rows = spark.range(200).selectExpr("cast(id as string) row_key", f"cast(id % 4 = 0 as int) {models.LABEL}")
+    data.once("set:raw", lambda: rows.repartition(16))
+    folds = data.folds("raw")
+    assert folds.rdd.getNumPartitions() == 1
+    assert [r.row_key for r in folds.collect()] == sorted(str(i) for i in range(200))
+    assert {r["count"] for r in folds.groupBy("fold", models.LABEL).count().collect()} == {10, 30}
+
+
 def test_tree_sizes_and_segments(spark, sf001):
     sizes = modelling.select_tree_size(spark, sf001).collect()
     assert len({r.n_leaves for r in sizes}) == len(sizes) and sum(r.chosen for r in sizes) == 1
